@@ -1,0 +1,35 @@
+"""Join helpers that keep a hot key from landing in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on the number of hot keys handled on the broadcast path.  The
+# keys are found from a per-key count, so there can be at most
+# (total rows / threshold) of them; the bound guards the broadcast size.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(counts: DataFrame, key: str, count_col: str, threshold: int) -> list:
+    """Keys whose row count reaches ``threshold``, from a small per-key count table."""
+    rows = (counts.where(F.col(count_col) >= threshold).select(key)
+            .limit(MAX_HOT_KEYS + 1).collect())
+    if len(rows) > MAX_HOT_KEYS:
+        raise ValueError(f"more than {MAX_HOT_KEYS} hot keys at threshold {threshold}; raise the threshold")
+    return [r[0] for r in rows]
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``small`` (unique on ``key``), sending hot keys down a broadcast path.
+
+    Rows of the hot keys join a broadcast of the matching ``small`` rows (at
+    most ``len(hot)`` rows), so they stay spread over ``big``'s partitions;
+    all other rows use the ordinary shuffle join.
+    """
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
+    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
