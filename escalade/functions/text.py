@@ -15,8 +15,9 @@ EDGE_SPACE = r"(?U)^\s+|\s+$"
 PHONE_10 = r"(?<![\p{L}\p{N}_])\p{Nd}{10}(?![\p{L}\p{N}_])"
 # A run of ten to fifteen digits, bounded the same way.
 PHONE_10_15 = r"(?<![\p{L}\p{N}_])\p{Nd}{10,15}(?![\p{L}\p{N}_])"
-# A maximal run of non-whitespace that contains '@'.
-EMAIL_RUN = r"(?U)\S*@\S*"
+# A maximal run of non-whitespace that contains '@'.  Anchored at the start of
+# the run, so a long run without '@' is scanned once, not from every position.
+EMAIL_RUN = r"(?U)(?<!\S)[^\s@]*+@\S*"
 # Everything a normalised document may not contain.
 NOT_DOC_CHAR = r"(?U)[^A-Za-z0-9\s.,!?]"
 # Everything a snippet may not contain.

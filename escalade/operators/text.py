@@ -104,7 +104,8 @@ def ticket_sentiment(events: DataFrame, lexicon: DataFrame, block: int = EVENT_B
         .select("ticket_id", "blk", "block_ctx")
     ctx = local.join(carried, ["ticket_id", "blk"], "left").withColumn(
         "ctx", _last2(F.concat(F.coalesce("block_ctx", F.array().cast("array<string>")), "local_ctx")))
-    seq = F.concat("ctx", "toks")
+    ctx = ctx.select("ticket_id", F.size("ctx").alias("start"), F.concat("ctx", "toks").alias("seq"))
+    seq = F.col("seq")
 
     def value(i):
         w = F.element_at(seq, i + 1)
@@ -117,7 +118,7 @@ def ticket_sentiment(events: DataFrame, lexicon: DataFrame, block: int = EVENT_B
         v = F.element_at(pol, w) * m
         return F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(-1.0)), F.lit(1.0)))
 
-    idx = F.sequence(F.size("ctx"), F.size(seq) - 1)
+    idx = F.sequence(F.col("start"), F.size(seq) - 1)
     vals = F.filter(F.transform(idx, value), lambda v: v.isNotNull())
     per_event = ctx.select("ticket_id", F.aggregate(vals, F.lit(0.0), lambda a, v: a + v).alias("s"),
                            F.size(vals).alias("n"))
