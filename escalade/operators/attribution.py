@@ -34,6 +34,17 @@ ATTRIBUTION_SCHEMA = "ticket_id long, model_name string, feature string, shap_va
 INTEGER_FEATURES = ("num_transfers", "num_msgs_first_2h", "experience_years")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster has cores.
+
+    The Python stages here are compute-bound per row; small inputs would
+    otherwise be coalesced into one task.  Large inputs keep their own,
+    larger partition count.
+    """
+    n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n, "ticket_id")
+
+
 # -- trees -------------------------------------------------------------------
 def leaf_paths(model: FrozenModel, features: Sequence[str] = MODEL_FEATURES):
     """Per leaf: output value and, per feature on its path, the cover product and the conditions.
@@ -114,7 +125,7 @@ def tree_attributions(encoded: DataFrame, models: dict[str, FrozenModel],
                     "shap_value": phi.reshape(-1),
                 })
 
-    return encoded.select("ticket_id", *feats).mapInPandas(run, ATTRIBUTION_SCHEMA)
+    return spread(encoded.select("ticket_id", *feats)).mapInPandas(run, ATTRIBUTION_SCHEMA)
 
 
 def tree_base_values(models: dict[str, FrozenModel], features: Sequence[str] = MODEL_FEATURES) -> dict[str, float]:
@@ -140,37 +151,56 @@ def shapley_weights(d: int) -> list[float]:
     return [math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d) for s in range(d)]
 
 
+def coalition_matrix(d: int) -> tuple[np.ndarray, np.ndarray]:
+    """All 2^d coalitions as a 0/1 mask, and the d x 2^d Shapley weights over their values.
+
+    phi_i = sum_S coef_i(S) v(S), with coef_i(S) = w(|S| - 1) if i is in S
+    and -w(|S|) otherwise.
+    """
+    s = np.arange(1 << d)
+    mask = ((s[:, None] >> np.arange(d)[None, :]) & 1).astype(bool)
+    size = mask.sum(axis=1)
+    w = np.array(shapley_weights(d) + [0.0])
+    coef = np.where(mask.T, w[np.maximum(size - 1, 0)][None, :], -w[size][None, :])
+    return mask, coef
+
+
 def agnostic_attributions(encoded: DataFrame, background: Sequence[dict], model: FrozenModel,
-                          features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+                          features: Sequence[str] = MODEL_FEATURES, rows_per_call: int = 16) -> DataFrame:
     """Exact Shapley values of the model's probability against a background set.
 
     v(S) is the mean probability over background rows b of the row's values
-    on S and b's elsewhere.  Every (coalition, background) pair is generated
-    from a sequence inside the row, scored with the model's expression, and
-    weighted into the twelve sums with partial aggregation per ticket.
+    on S and b's elsewhere.  The model is used only through its predictions:
+    each task builds the masked inputs of a few rows at a time (all
+    coalitions x background rows), predicts them in one vectorised call and
+    combines the values with the Shapley weights.
     """
-    d, nb = len(features), len(background)
+    from escalade.operators.scoring import predict_numpy
+
+    feats = list(features)
+    d, nb = len(feats), len(background)
     if nb == 0:
         raise ValueError("empty background")
-    w = shapley_weights(d)
-    w_in = F.array(*[F.lit(x) for x in [0.0] + w])          # index |S|: weight w(|S| - 1)
-    w_out = F.array(*[F.lit(x) for x in w + [0.0]])         # index |S|: weight w(|S|)
-    k = F.explode(F.sequence(F.lit(0), F.lit((1 << d) * nb - 1))).alias("k")
-    gen = encoded.select("ticket_id", *features, k)
-    s, b = (F.col("k") / nb).cast("int"), F.pmod(F.col("k"), F.lit(nb))
-    masked = [F.when(F.shiftright(s, i).bitwiseAND(1) == 1, F.col(f))
-              .otherwise(F.element_at(F.array(*[F.lit(float(bg[f])) for bg in background]), b + 1)).alias(f)
-              for i, f in enumerate(features)]
-    rows = gen.select("ticket_id", s.alias("s"), *masked).select(
-        "ticket_id", "s", F.bit_count("s").alias("size"), model.score().alias("p"))
-    sums = []
-    for i, f in enumerate(features):
-        coef = F.when(F.shiftright(F.col("s"), i).bitwiseAND(1) == 1, F.element_at(w_in, F.col("size") + 1)) \
-            .otherwise(-F.element_at(w_out, F.col("size") + 1))
-        sums.append((F.sum(coef * F.col("p")) / nb).alias(f))
-    agg = rows.groupBy("ticket_id").agg(*sums)
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("shap_value")) for f in features])
-    return agg.select("ticket_id", F.inline(pairs))
+    bg = np.array([[float(b[f]) for f in feats] for b in background])
+    mask, coef = coalition_matrix(d)
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[feats].to_numpy(dtype=float)
+            phis = []
+            for i in range(0, len(x), rows_per_call):
+                xs = x[i:i + rows_per_call]
+                # (rows, coalitions, background, features)
+                grid = np.where(mask[None, :, None, :], xs[:, None, None, :], bg[None, None, :, :])
+                p = predict_numpy(model, grid.reshape(-1, d), feats).reshape(len(xs), mask.shape[0], nb)
+                phis.append(p.mean(axis=2) @ coef.T)
+            phi = np.vstack(phis) if phis else np.zeros((0, d))
+            yield pd.DataFrame({"ticket_id": np.repeat(pdf["ticket_id"].to_numpy(), d),
+                                "feature": np.tile(np.array(feats, dtype=object), len(pdf)),
+                                "shap_value": phi.reshape(-1)})
+
+    return spread(encoded.select("ticket_id", *feats)).mapInPandas(
+        run, "ticket_id long, feature string, shap_value double")
 
 
 # -- fallback and summaries -----------------------------------------------------

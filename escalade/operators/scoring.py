@@ -10,12 +10,18 @@ whole-stage code generation with no Python.
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from dataclasses import dataclass, field
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Tasks receive the model classes and the NumPy scorer by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INTERCEPT = "(intercept)"
 MAX_MODEL_ROWS = 200_000
 
@@ -71,6 +77,56 @@ class FrozenModel:
         return self.margin()
 
 
+def _tree_arrays(model: FrozenModel, index: dict[str, int]):
+    """Each tree as node arrays (feature index, threshold, children, leaf value, leaf flag, depth)."""
+    out = []
+    for tid in sorted(model.trees):
+        nodes = model.trees[tid]
+        size = max(nodes) + 1
+        feat = np.zeros(size, dtype=np.int64)
+        thr = np.zeros(size)
+        left = np.arange(size)
+        right = np.arange(size)
+        value = np.zeros(size)
+        leaf = np.ones(size, dtype=bool)
+        for nid, n in nodes.items():
+            if n.feature is None or n.left is None or n.right is None:
+                value[nid] = n.leaf_value or 0.0
+            else:
+                feat[nid], thr[nid], left[nid], right[nid], leaf[nid] = index[n.feature], n.threshold, n.left, n.right, False
+        depth, frontier = 0, [0]
+        while frontier:
+            frontier = [c for nid in frontier if not leaf[nid] for c in (left[nid], right[nid])]
+            depth += 1
+        out.append((feat, thr, left, right, value, leaf, depth))
+    return out
+
+
+def predict_numpy(model: FrozenModel, x: np.ndarray, features: list[str]) -> np.ndarray:
+    """Probability of class 1 for a matrix of inputs (columns in ``features`` order).
+
+    The same model as ``FrozenModel.score``, evaluated with NumPy for use
+    inside vectorised tasks.
+    """
+    index = {f: i for i, f in enumerate(features)}
+    if model.kind == "linear":
+        z = np.full(len(x), model.intercept)
+        for f, w in model.weights.items():
+            z = z + w * x[:, index[f]]
+        return 1.0 / (1.0 + np.exp(-z))
+    total = np.zeros(len(x))
+    rows = np.arange(len(x))
+    for feat, thr, left, right, value, leaf, depth in _tree_arrays(model, index):
+        cur = np.zeros(len(x), dtype=np.int64)
+        for _ in range(depth):
+            go_left = x[rows, feat[cur]] <= thr[cur]
+            cur = np.where(leaf[cur], cur, np.where(go_left, left[cur], right[cur]))
+        total += value[cur]
+    if model.kind == "forest":
+        return model.intercept + total / max(len(model.trees), 1)
+    return 1.0 / (1.0 + np.exp(-(model.intercept + total)))
+
+
 def load_models(score_models: DataFrame, tree_nodes: DataFrame | None = None) -> dict[str, FrozenModel]:
     """Read the model tables (bounded in size) into model descriptions."""
     rows = score_models.limit(MAX_MODEL_ROWS + 1).collect()
