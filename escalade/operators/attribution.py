@@ -60,16 +60,18 @@ def leaf_paths(model: FrozenModel, features: Sequence[str] = MODEL_FEATURES):
         stack = [(0, {})]
         while stack:
             nid, conds = stack.pop()
-            n = nodes[nid]
-            if n.feature is None or n.left is None or n.right is None:
+            n = nodes.get(nid)
+            if n is None or n.feature is None or n.left is None or n.right is None:
                 feats = [(index[f], z, c) for f, (z, c) in conds.items()]
-                paths.append(((n.leaf_value or 0.0) * scale, feats))
+                paths.append((((n.leaf_value if n else 0.0) or 0.0) * scale, feats))
                 continue
             for child, left in ((n.left, True), (n.right, False)):
-                ratio = nodes[child].cover / n.cover if n.cover else 0.0
+                child_cover = nodes[child].cover if child in nodes else 0.0
+                ratio = child_cover / n.cover if n.cover else 0.0
                 z, c = conds.get(n.feature, (1.0, []))
                 new = dict(conds)
-                new[n.feature] = (z * ratio, c + [(float(n.threshold), left)])
+                thr = float(n.threshold) if n.threshold is not None else float("nan")
+                new[n.feature] = (z * ratio, c + [(thr, left)])
                 stack.append((child, new))
     return paths
 
@@ -98,7 +100,7 @@ def tree_shap_batch(x: np.ndarray, paths) -> tuple[np.ndarray, float]:
         for k, (_, _, conds) in enumerate(feats):
             col = x[:, feats[k][0]]
             for thr, left in conds:
-                o[k] *= (col <= thr) if left else (col > thr)
+                o[k] *= (col <= thr) if left else ~(col <= thr)
         # factors[q, k, row] = z_k + t_q (o_k - z_k)
         factors = zs[None, :, None] + ts[:, None, None] * (o[None, :, :] - zs[None, :, None])
         for k, (fi, z, _) in enumerate(feats):

@@ -46,10 +46,14 @@ class FrozenModel:
 
     # -- expressions -------------------------------------------------------
     def _tree_expr(self, nodes: dict[int, Node], node_id: int = 0) -> Column:
-        n = nodes[node_id]
+        # A missing node is a zero leaf; a null threshold never goes left.
+        n = nodes.get(node_id)
+        if n is None:
+            return F.lit(0.0)
         if n.feature is None or n.left is None or n.right is None:
             return F.lit(float(n.leaf_value or 0.0))
-        return F.when(F.col(n.feature) <= F.lit(float(n.threshold)), self._tree_expr(nodes, n.left)) \
+        thr = F.lit(float(n.threshold) if n.threshold is not None else None).cast("double")
+        return F.when(F.col(n.feature) <= thr, self._tree_expr(nodes, n.left)) \
             .otherwise(self._tree_expr(nodes, n.right))
 
     def raw_output(self) -> Column:
@@ -82,7 +86,7 @@ def _tree_arrays(model: FrozenModel, index: dict[str, int]):
     out = []
     for tid in sorted(model.trees):
         nodes = model.trees[tid]
-        size = max(nodes) + 1
+        size = max(max(nodes), *[c for n in nodes.values() for c in (n.left, n.right) if c is not None]) + 1
         feat = np.zeros(size, dtype=np.int64)
         thr = np.zeros(size)
         left = np.arange(size)
@@ -93,7 +97,8 @@ def _tree_arrays(model: FrozenModel, index: dict[str, int]):
             if n.feature is None or n.left is None or n.right is None:
                 value[nid] = n.leaf_value or 0.0
             else:
-                feat[nid], thr[nid], left[nid], right[nid], leaf[nid] = index[n.feature], n.threshold, n.left, n.right, False
+                feat[nid], left[nid], right[nid], leaf[nid] = index[n.feature], n.left, n.right, False
+                thr[nid] = n.threshold if n.threshold is not None else np.nan
         depth, frontier = 0, [0]
         while frontier:
             frontier = [c for nid in frontier if not leaf[nid] for c in (left[nid], right[nid])]
