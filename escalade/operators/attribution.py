@@ -270,7 +270,8 @@ def feature_value_text(feature: Column, values: Column) -> Column:
 def raw_value_map(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Column:
     """Map source column -> value as text: region as stored, integers plain, others to 4 decimals."""
     items = []
-    for f in [x for x in features if not x.startswith("region_")] + ["region"]:
+    extra = ["region"] if "region" in df.columns else []
+    for f in [x for x in features if not x.startswith("region_")] + extra:
         c = F.col(f)
         if f == "region":
             txt = c

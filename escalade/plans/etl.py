@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escalade.operators import cleaning, quality
@@ -44,8 +44,8 @@ def run_ticket_etl(spark: SparkSession, source: str, run_time: dt.datetime | Non
                    warehouse=None) -> DataFrame:
     """Clean the four raw tables, replace each ``*_clean`` table and append audit rows.
 
-    Rows before and after are counted with ``observe`` while the cleaned table
-    is written, so each raw table is read once.  The audit table ``etl_logs``
+    Rows before are counted on the raw table and rows after on the stored
+    cleaned table; Parquet answers both from file metadata.  The audit table ``etl_logs``
     gains one row per table and run and is created on first use.
     """
     run_time = run_time or dt.datetime(2025, 1, 1)
@@ -53,11 +53,10 @@ def run_ticket_etl(spark: SparkSession, source: str, run_time: dt.datetime | Non
     t = Tables(spark, source)
     audit = []
     for name in RAW_TABLES:
-        seen_in, seen_out = Observation(f"{name}_in"), Observation(f"{name}_out")
-        raw = getattr(t, name).observe(seen_in, F.count(F.lit(1)).alias("rows"))
-        cleaned = CLEANERS[name](raw).observe(seen_out, F.count(F.lit(1)).alias("rows"))
-        wh.replace(f"{name}_clean", cleaned)
-        audit.append((name, seen_in.get["rows"], seen_out.get["rows"]))
+        raw = getattr(t, name)
+        stored = wh.replace(f"{name}_clean", CLEANERS[name](raw))
+        # Parquet answers both counts from file footers.
+        audit.append((name, raw.count(), stored.count()))
     log = spark.createDataFrame(
         [(n, b, a, run_time) for n, b, a in audit],
         "table_name string, rows_before bigint, rows_after bigint, run_time timestamp_ntz")
