@@ -10,7 +10,10 @@ from escalade.operators.scoring import FrozenModel
 from escalade.sources.schemas import FACTORS, SCORING_REQUESTS
 from escalade.streaming.events import read_stream
 
-EMPTY_FACTORS = F.array().cast(FACTORS)
+
+
+def _no_factors():
+    return F.array().cast(FACTORS)
 
 
 def score_stream(requests: DataFrame, models: dict[str, FrozenModel], factors: DataFrame) -> DataFrame:
@@ -25,8 +28,8 @@ def score_stream(requests: DataFrame, models: dict[str, FrozenModel], factors: D
     scored = req.score_requests_inline(validated, models)
     joined = scored.join(factors.select("ticket_id", F.col("top_features").alias("f")), "ticket_id", "left")
     return joined.select("request_id", "ticket_id", "model_used", "risk_score", "error", "received_at",
-                         F.when(F.col("error").isNull(), F.coalesce(F.slice("f", 1, 3), EMPTY_FACTORS))
-                         .otherwise(EMPTY_FACTORS).alias("top_features"))
+                         F.when(F.col("error").isNull(), F.coalesce(F.slice("f", 1, 3), _no_factors()))
+                         .otherwise(_no_factors()).alias("top_features"))
 
 
 def score_requests_stream(spark: SparkSession, source: str, models: dict[str, FrozenModel], factors: DataFrame,
