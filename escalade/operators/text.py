@@ -145,14 +145,13 @@ def embed_documents(events: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     texts = event_texts(events)
     buckets = texts.select("ticket_id", F.explode_outer(
         F.transform(F.regexp_extract_all("text", F.lit("[a-z0-9]+"), 0), lambda t: token_bucket(t, dim))).alias("b"))
-    counts = buckets.groupBy("ticket_id", "b").agg(F.count("b").cast("double").alias("c"))
-    per_ticket = counts.groupBy("ticket_id").agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("b").isNotNull(), F.struct("b", "c")))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda b: F.coalesce(F.element_at("m", b), F.lit(0.0)))
-    norm = F.sqrt(F.aggregate(F.col("v"), F.lit(0.0), lambda a, x: a + x * x))
-    return (per_ticket.select("ticket_id", dense.alias("v"))
-            .select("ticket_id", F.transform("v", lambda x: F.when(norm > 0, x / norm).otherwise(0.0).cast("float"))
-                    .alias("embedding")))
+    # One row per ticket with one count column per bucket (a JVM pivot aggregate).
+    wide = buckets.groupBy("ticket_id").pivot("b", list(range(dim))).count()
+    counts = [F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("double") for i in range(dim)]
+    vec = wide.select("ticket_id", F.array(*counts).alias("v")).withColumn(
+        "norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))
+    return vec.select("ticket_id", F.transform("v", lambda x: F.when(F.col("norm") > 0, x / F.col("norm"))
+                                               .otherwise(F.lit(0.0)).cast("float")).alias("embedding"))
 
 
 def embed_with(documents: DataFrame, encoder, dim: int, batch_size: int = 1000) -> DataFrame:
