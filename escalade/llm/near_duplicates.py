@@ -6,11 +6,13 @@ a bucket are checked on their signatures and then on their full sets, and
 linked documents form connected components.
 
 No bucket is expanded into all of its pairs: each round compares its members
-with one of them, the hub, and a bucket whose members are then all connected
-is done.  Only buckets that stay undecided go on; small ones are finished by
-comparing their members that are not connected yet, larger ones get a new hub,
-and the size that counts as small grows each round, so that every pair that
-could link two components is compared in the end.
+with one of them, the hub that shares most buckets with others, and a bucket
+whose members are then all connected is done.  Only buckets that stay undecided
+go on; small ones are finished by comparing their members that are not
+connected yet, larger ones get a new hub, and the size that counts as small
+grows each round, so that every pair that could link two components is
+compared in the end.  Pairs are left out only where shingles that no other
+candidate holds rule out the similarity.
 """
 
 from __future__ import annotations
@@ -151,35 +153,73 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, how: MinHash)
     return joined(likely, texts, "text").mapInArrow(sets_agree, "u binary, v binary")
 
 
+def _common_sizes(texts: DataFrame, how: MinHash, part_rows: int = 4_000_000) -> DataFrame:
+    """``node, size, common``: the size of each set, and how many of its shingles another one of ``texts`` holds too."""
+    words = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = words // 5 // part_rows + 1
+
+    def split(batches):
+        for batch in batches:
+            for row, sets in shingle_sets(batch.column(1), how.words):
+                nodes, part, some = [], [], []
+                for i, s in enumerate(sets):
+                    cut = np.searchsorted(s, np.array([(p << 64) // parts for p in range(1, parts)], np.uint64))
+                    for p, piece in enumerate(np.split(s, cut)):
+                        nodes.append(row + i)
+                        part.append(p)
+                        some.append(piece.tobytes())
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(nodes)), pa.array(part), pa.array(some, pa.binary())], ["node", "part", "shingles"])
+
+    def count(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        size = np.array([len(s) for s in sets])
+        _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = np.bincount(np.repeat(np.arange(len(sets)), size), weights=times[place] > 1, minlength=len(sets))
+        return pa.table({"node": table["node"], "size": size, "common": common.astype(np.int64)})
+
+    found = texts.select("node", "text").mapInArrow(split, "node binary, part long, shingles binary").groupBy("part").applyInArrow(
+        count, "node binary, size long, common long")
+    return found.groupBy("node").agg(F.sum("size").alias("size"), F.sum("common").alias("common"))
+
+
 def _links(docs: DataFrame, sets: DataFrame, how: MinHash) -> DataFrame | None:
     """``node, label`` of every set linked with another, or None where there are none."""
     members = _buckets(sets, how)
     shared = members.groupBy("bucket").count().where("count > 1")
-    open_ = stored(members.join(shared.select("bucket"), "bucket"), "buckets")
+    open_ = stored(members.join(shared, "bucket"), "buckets")
+    company = open_.groupBy("node").agg(F.sum("count").alias("company"))
     wanted = open_.select("node").distinct().join(sets.select("node", "doc_id", "text_key"), "node")
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     same = keyed["doc_id"].eqNullSafe(wanted["doc_id"]) & (keyed["text_key"] == wanted["text_key"])
     texts = stored(keyed.join(wanted, same).select("node", "text").dropDuplicates(["node"]), "texts")
 
-    labels, small = None, 0
+    labels, sizes, small = None, None, 0
+    open_ = stored(open_.select("bucket", "node").join(company, "node"), "buckets")
     while open_.limit(1).count():
         if labels is None:
             now = open_.withColumn("label", F.col("node"))
         else:
-            now = open_.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
-        state = now.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("node", "label")).alias("hub"),
+            now = open_.join(labels, "node", "left").select("bucket", "node", "company", F.coalesce("label", "node").alias("label"))
+        state = now.groupBy("bucket").agg(F.count("*").alias("n"), F.max(F.struct("company", "node", "label")).alias("hub"),
                                           F.min("label").alias("first"), F.max("label").alias("last"))
         now = stored(now.join(state.where("first != last").drop("first", "last"), "bucket"), "undecided")
         by_hub = now.where((F.col("n") > small) & (F.col("label") != F.col("hub.label"))).select(F.col("hub.node").alias("u"), F.col("node").alias("v"))
-        few = now.where(F.col("n") <= small)
-        other = few.select("bucket", F.col("node").alias("v"), F.col("label").alias("other"))
-        by_pair = few.join(other, "bucket").where("node < v and label != other").select(F.col("node").alias("u"), "v")
-        pairs = by_hub.union(by_pair).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+        pairs = by_hub
+        if small:
+            if sizes is None:
+                sizes = stored(_common_sizes(texts.join(now.select("node").distinct(), "node"), how), "sizes")
+            few = now.where(F.col("n") <= small).select("bucket", "node", "label").join(sizes, "node")
+            other = few.select("bucket", F.col("node").alias("v"), F.col("label").alias("other"), F.col("size").alias("size_v"), F.col("common").alias("common_v"))
+            # The intersection holds common shingles alone.
+            possible = (100 + how.percent) * F.least("common", "common_v") >= how.percent * (F.col("size") + F.col("size_v"))
+            by_pair = few.join(other, "bucket").where((F.col("node") < F.col("v")) & (F.col("label") != F.col("other")) & possible)
+            pairs = pairs.union(by_pair.select(F.col("node").alias("u"), "v"))
+        pairs = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
         found = _similar(pairs, sets, texts, how)
         if labels is not None:
             found = found.union(labels.select("node", "label"))
         labels = stored(components(found), "labels")
-        open_ = now.where((F.col("n") > small) & (F.col("node") != F.col("hub.node"))).select("bucket", "node")
+        open_ = now.where((F.col("n") > small) & (F.col("node") != F.col("hub.node"))).select("bucket", "node", "company")
         small = max(32, 8 * small)
     return labels
 
