@@ -92,7 +92,7 @@ def _distinct(rows: DataFrame, k: int) -> DataFrame:
         yield flat(seen)
 
     def flat(seen):
-        return pd.DataFrame({"vector": [np.frombuffer(v) for v in seen], "ids": [sorted(i)[:k + 1] for i in seen.values()]})
+        return pd.DataFrame({"vector": [np.frombuffer(v) for v in seen], "ids": [sorted(i)[:k + 1] for i in seen.values()]}, dtype=object)
 
     some = usable.mapInPandas(fewest, "vector array<double>, ids array<long>")
     return some.groupBy("vector").agg(F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids"))
