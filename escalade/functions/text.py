@@ -115,7 +115,7 @@ def tidy_narrative(c) -> Column:
     s = _col(c)
     first = F.substring(s, 1, 1)
     capital = F.when(first.rlike(r"^\p{Ll}$"), F.concat(F.upper(first), F.substring(s, 2, 1 << 30))).otherwise(s)
-    ended = F.when((capital != "") & ~capital.rlike(r"[.!?]$"), F.concat(capital, F.lit("."))).otherwise(capital)
+    ended = F.when((capital != "") & ~capital.rlike(r"[.!?]\z"), F.concat(capital, F.lit("."))).otherwise(capital)
     out = ended
     for phrase in FILLER_PHRASES:
         out = F.replace(out, F.lit(phrase), F.lit(""))

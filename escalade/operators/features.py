@@ -17,15 +17,11 @@ from pyspark.sql import functions as F
 
 from escalade.functions.times import parse_text_time
 from escalade.operators.cleaning import read_decimal
-from escalade.operators.joins import hot_keys, split_hot_join
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
 TRANSFER_TYPE = "Updated"
 COMMENT_TYPE = "Commented"
 EARLY_HOURS = 2
-# Tickets with at least this many comments take the broadcast path when
-# comments are matched to their ticket's creation time.
-HOT_TICKET_COMMENTS = 2_000_000
 
 CORE_COLUMNS = ["ticket_id", "ticket_age_hrs", "num_transfers", "num_msgs_first_2h",
                 "avg_response_time_secs", "region", "experience_years"]
@@ -73,20 +69,17 @@ def response_gap(first: Column, last: Column, n: Column) -> Column:
     return F.when(n > 1, micros_between(first, last) / 1e6 / (n - 1)).otherwise(F.lit(-1.0))
 
 
-def early_message_count(events: DataFrame, created: DataFrame, activity: DataFrame | None = None,
-                        comment_type: str = COMMENT_TYPE, hours: int = EARLY_HOURS,
-                        hot_threshold: int = HOT_TICKET_COMMENTS) -> DataFrame:
+def early_message_count(events: DataFrame, created: DataFrame, comment_type: str = COMMENT_TYPE,
+                        hours: int = EARLY_HOURS) -> DataFrame:
     """Comments at or before creation + ``hours`` per ticket; earlier comments count too.
 
     ``created`` holds ``ticket_id, created_at`` (one row per ticket).  Comments
-    are first counted per (ticket, time), then matched to the creation time;
-    tickets with very many comments (found from ``activity``) are matched
-    through a broadcast so they are not one task's work.
+    are first counted per (ticket, time), then matched to the creation time by
+    a join that Spark splits for tickets with very many comments.
     """
     comments = (valid_events(events).where(F.col("event_type") == comment_type)
                 .groupBy("ticket_id", "t").agg(F.count("*").alias("n")))
-    hot = hot_keys(activity, "ticket_id", "n_comments", hot_threshold) if activity is not None else []
-    matched = split_hot_join(comments, created.where(F.col("created_at").isNotNull()), "ticket_id", hot)
+    matched = comments.join(created.where(F.col("created_at").isNotNull()), "ticket_id")
     limit = F.col("created_at") + F.make_dt_interval(F.lit(0), F.lit(hours))
     return matched.groupBy("ticket_id").agg(
         F.sum(F.when(F.col("t") <= limit, F.col("n")).otherwise(0)).alias("num_msgs_first_2h"))
@@ -108,8 +101,7 @@ def enrich_tickets(tickets: DataFrame, customers: DataFrame, agents: DataFrame)
 
 
 def features_core(tickets: DataFrame, events: DataFrame, customers: DataFrame, agents: DataFrame,
-                  as_of: dt.datetime = DEFAULT_AS_OF, check_empty: bool = True,
-                  hot_threshold: int = HOT_TICKET_COMMENTS) -> DataFrame:
+                  as_of: dt.datetime = DEFAULT_AS_OF, check_empty: bool = True) -> DataFrame:
     """One activity feature row per ticket.
 
     Missing counts become 0 and a missing comment gap -1.  Fails when tickets
@@ -119,12 +111,10 @@ def features_core(tickets: DataFrame, events: DataFrame, customers: DataFrame, a
         raise ValueError("features_core needs non-empty tickets and ticket_events")
     base = tickets.select("ticket_id", "customer_id", "agent_id",
                           parse_text_time("created_at").alias("created_at"))
-    activity = event_activity(events).persist()
-    early = early_message_count(events, base.select("ticket_id", "created_at"), activity,
-                                hot_threshold=hot_threshold)
+    early = early_message_count(events, base.select("ticket_id", "created_at"))
     age = micros_between(F.col("created_at"), _ts_lit(as_of)) / 3.6e9
     out = (enrich_tickets(base, customers, agents)
-           .join(activity, "ticket_id", "left")
+           .join(event_activity(events), "ticket_id", "left")
            .join(early, "ticket_id", "left")
            .select(
                "ticket_id",

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from escalade.session import shared_dir
+
 ALL = "all"
 BAND_EDGES = (0.4, 0.7)
 
@@ -88,9 +90,12 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
 
     Rows are range-partitioned on the order keys, numbered within their
     partition, and shifted by the row counts of the partitions before them
-    (a table with one row per partition).  The order must be total.
+    (a table with one row per partition).  The order must be total.  The
+    partitioned rows are stored once, as a second run of the plan could cut
+    the ranges elsewhere.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = local.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(

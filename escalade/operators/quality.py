@@ -61,7 +61,8 @@ def missing_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
     out = stacked.select(
         F.lit(table_name).cast("string").alias("table_name"), F.col("p.column_name").alias("column_name"),
         F.col("row_count"), F.col("p.null_count").alias("null_count"),
-        (F.lit(100.0) * F.col("p.null_count") / F.col("row_count")).alias("null_pct"))
+        F.when(F.col("row_count") > 0, F.lit(100.0) * F.col("p.null_count") / F.col("row_count")).otherwise(0.0)
+        .alias("null_pct"))
     return out
 
 

@@ -2,8 +2,9 @@
 
 The k-th smallest value of a column is found by bracketing it with
 approximate quantiles, counting the rows below the bracket, and ordering
-only the rows inside it.  The bracket holds about ``4 n / accuracy`` rows,
-so the exact step stays small however large the column is.
+only the distinct values inside it with their counts.  The bracket holds at
+most about ``4 n / accuracy`` distinct values, so the exact step stays small
+however large the column is and however often a value repeats.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 DEFAULT_ACCURACY = 100_000
 
@@ -31,6 +33,9 @@ def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int], n: int,
     bounds = vals.agg(F.percentile_approx("v", qs, accuracy).alias("b")).first()["b"]
     for j, k in enumerate(ranks):
         lo, hi = bounds[2 * j], bounds[2 * j + 1]
+        if lo == hi:
+            out[k] = lo
+            continue
         stats = vals.agg(F.count_if(F.col("v") < lo).alias("below"),
                          F.count_if(F.col("v").between(lo, hi)).alias("inside")).first()
         below, inside = stats["below"], stats["inside"]
@@ -38,8 +43,8 @@ def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int], n: int,
             # The approximation missed (it should not); fall back to the whole range.
             lo, below = None, 0
         part = vals if lo is None else vals.where(F.col("v").between(lo, hi))
-        row = part.orderBy("v").offset(k - below).limit(1).first()
-        out[k] = row["v"]
+        upto = F.sum("count").over(Window.orderBy("v"))
+        out[k] = part.groupBy("v").count().withColumn("upto", upto).where(F.col("upto") > k - below).agg(F.min("v")).first()[0]
     return out
 
 

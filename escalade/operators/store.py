@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
 from escalade.sources.schemas import TRAINING_SET
+from escalade.sources.tables import exists
+from escalade.sources.warehouse import CSV
 
 STORE_COLUMNS = [f.name for f in TRAINING_SET.fields]
 
@@ -44,7 +45,7 @@ def feature_store(core: DataFrame, sentiment: DataFrame, labels: DataFrame, chec
 def export_dataset(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a CSV with a header or Snappy Parquet."""
     if fmt == "csv":
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.mode("overwrite").options(**CSV).csv(path)
     elif fmt == "parquet":
         df.write.mode("overwrite").option("compression", "snappy").parquet(path)
     else:
@@ -53,10 +54,10 @@ def export_dataset(df: DataFrame, path: str, fmt: str = "csv") -> None:
 
 def _csv_header(spark: SparkSession, path: str) -> list[str] | None:
     """Column names of a CSV export, or None when it is missing or has no header."""
-    if not os.path.exists(path):
+    if not exists(spark, path):
         return None
     try:
-        return spark.read.option("header", True).csv(path).columns
+        return spark.read.options(**CSV).csv(path).columns
     except Exception:
         return None
 
@@ -72,7 +73,7 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame | None:
         return None
     declared = {f.name: f.dataType for f in TRAINING_SET.fields}
     schema = StructType([StructField(c, declared.get(c, StringType()), True) for c in header])
-    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    df = spark.read.schema(schema).options(**CSV, multiLine=True, mode="PERMISSIVE").csv(path)
     if df.isEmpty():
         return None
     return df.select(*[F.col(c) if c in header else F.lit(None).cast(t).alias(c) for c, t in declared.items()])

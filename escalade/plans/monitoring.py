@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escalade.sources.warehouse import CSV
 from escalade.operators import monitoring as mon
 from escalade.operators import narratives as nar
 from escalade.operators.attribution import attach_explanations
@@ -76,6 +77,6 @@ def export_risk_worklist(spark: SparkSession, source: str, warehouse=None) -> Da
     everything = scored.select("ticket_id", "risk_score", mon.risk_band(F.col("risk_score")).alias("band"),
                                "status", "priority", mon.created_date(F.col("created_at")).alias("created_date"))
     for name, df in (("risk_worklist", worklist), ("scored_tickets", everything)):
-        df.write.mode("overwrite").option("header", True).csv(wh.path(f"exports/{name}_csv"))
+        df.write.mode("overwrite").options(**CSV).csv(wh.path(f"exports/{name}_csv"))
         df.write.mode("overwrite").option("compression", "snappy").parquet(wh.path(f"exports/{name}_parquet"))
     return spark.read.schema(worklist.schema).parquet(wh.path("exports/risk_worklist_parquet"))

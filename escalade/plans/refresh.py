@@ -96,17 +96,19 @@ def mllib_trees(name: str, model, cols: list[str]):
     return FrozenModel(name, kind, 0.0, {}, trees)
 
 
-def nightly_refresh(spark: SparkSession, source: str, warehouse=None) -> DataFrame:
+def nightly_refresh(spark: SparkSession, source: str, warehouse=None,
+                    run_time: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Run the batch chain: clean, build features and store, train, explain, score, publish the worklist.
 
     Every stage publishes its tables to one warehouse; returns the published
-    worklist of the best model's scores.
+    worklist of the best model's scores.  ``run_time`` dates the audit rows,
+    the stored ticket ages and the explanation files.
     """
     wh = warehouse_for(spark, warehouse)
-    etl.run_ticket_etl(spark, source, warehouse=wh)
-    store.build_feature_store(spark, source, warehouse=wh)
+    etl.run_ticket_etl(spark, source, run_time, warehouse=wh)
+    store.build_feature_store(spark, source, warehouse=wh, generated_at=run_time, as_of=run_time)
     training.train_compare_models(spark, source, warehouse=wh)
-    explain_test_tickets(spark, source, warehouse=wh)
+    explain_test_tickets(spark, source, warehouse=wh, generated_at=run_time)
     best = wh.read("best_model").first()["model_name"]
     model = LOADERS[best].load(wh.path(f"models/{best}"))
     ctx = training.TrainingContext(spark, source)

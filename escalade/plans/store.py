@@ -31,14 +31,15 @@ def split_training_set(spark: SparkSession, source: str, test_size: float = 0.2)
 
 
 def build_feature_store(spark: SparkSession, source: str, warehouse=None,
-                        generated_at: dt.datetime = DEFAULT_GENERATED_AT) -> DataFrame:
+                        generated_at: dt.datetime = DEFAULT_GENERATED_AT,
+                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Assemble, check and publish the training set.
 
     Replaces table ``features_store``, exports it as CSV with a header and
     as Snappy Parquet, and writes the dataset report as JSON.
     """
     wh = warehouse_for(spark, warehouse)
-    store = wh.replace("features_store", training_set(spark, source), sort_by="ticket_id")
+    store = wh.replace("features_store", training_set(spark, source, as_of), sort_by="ticket_id")
     export_dataset(store, wh.path("exports/training_dataset_csv"), "csv")
     export_dataset(store, wh.path("exports/training_dataset_parquet"), "parquet")
     quality.dataset_report(store, generated_at).coalesce(1).write.mode("overwrite").json(

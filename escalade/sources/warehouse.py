@@ -8,11 +8,14 @@ database instead.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from escalade.sources.tables import exists
+
+#: Options under which text comes back from CSV as it was written: spaces kept, null told from empty text.
+CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N", "escape": '"'}
+
 
 class Warehouse:
     """A folder of named Parquet tables (or a JDBC database)."""
@@ -36,9 +39,7 @@ class Warehouse:
                 return True
             except Exception:
                 return False
-        return os.path.exists(self.path(name)) and any(
-            f.endswith(".parquet") for _, _, files in os.walk(self.path(name)) for f in files
-        )
+        return any(exists(self.spark, f"{self.path(name)}/{files}") for files in ("*.parquet", "*/*.parquet"))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         if self.is_jdbc:

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from escalade.operators import cleaning
 from escalade.sources.schemas import TICKET_EVENTS
+from escalade.sources.tables import is_folder, table_path
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int = 1) -> DataFrame:
-    """A stream of the Parquet files of ``table`` in ``folder`` (``<table>.parquet`` or a folder of parts)."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{table}*.parquet").parquet(folder))
+    """A stream of the Parquet files of ``table`` in ``folder``: single files named for it, or its folder of parts."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, table_path(folder, table)):
+        return reader.parquet(table_path(folder, table))
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def clean_events_stream(events: DataFrame, aliases=cleaning.DEFAULT_EVENT_ALIASES,

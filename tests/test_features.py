@@ -25,18 +25,15 @@ def test_small_case(spark):
                                       "region string")
     agents = spark.createDataFrame([(1, "a", "Sales", " 7.9 ")], "agent_id long, name string, department string, "
                                    "experience_years string")
-    # A threshold of 1 sends every ticket down the broadcast path for hot keys.
-    for hot in (1, 10 ** 9):
-        rows = {r.ticket_id: r for r in features_core(tickets, events, customers, agents,
-                                                      as_of=dt.datetime(2024, 1, 2, 10, 30),
-                                                      hot_threshold=hot).collect()}
-        assert rows[1].ticket_age_hrs == 24.5
-        assert (rows[1].num_transfers, rows[1].num_msgs_first_2h, rows[1].avg_response_time_secs) == (2, 2, 5400.0)
-        assert (rows[2].num_msgs_first_2h, rows[2].avg_response_time_secs) == (0, -1.0)
-        assert (rows[3].num_msgs_first_2h, rows[3].avg_response_time_secs) == (1, -1.0)
-        assert (rows[4].num_msgs_first_2h, rows[4].avg_response_time_secs) == (2, 0.0)
-        assert (rows[5].region, rows[5].experience_years, rows[5].num_transfers) == ("unknown", 0, 0)
-        assert rows[1].experience_years == 7
+    rows = {r.ticket_id: r for r in features_core(tickets, events, customers, agents,
+                                                  as_of=dt.datetime(2024, 1, 2, 10, 30)).collect()}
+    assert rows[1].ticket_age_hrs == 24.5
+    assert (rows[1].num_transfers, rows[1].num_msgs_first_2h, rows[1].avg_response_time_secs) == (2, 2, 5400.0)
+    assert (rows[2].num_msgs_first_2h, rows[2].avg_response_time_secs) == (0, -1.0)
+    assert (rows[3].num_msgs_first_2h, rows[3].avg_response_time_secs) == (1, -1.0)
+    assert (rows[4].num_msgs_first_2h, rows[4].avg_response_time_secs) == (2, 0.0)
+    assert (rows[5].region, rows[5].experience_years, rows[5].num_transfers) == ("unknown", 0, 0)
+    assert rows[1].experience_years == 7
 
 
 def test_matches_reference_sql_on_odd_tables(spark, data_dir):
