@@ -220,7 +220,7 @@ def _links(docs: DataFrame, sets: DataFrame, how: MinHash) -> DataFrame | None:
             found = found.union(labels.select("node", "label"))
         labels = stored(components(found), "labels")
         open_ = now.where((F.col("n") > small) & (F.col("node") != F.col("hub.node"))).select("bucket", "node", "company")
-        small = max(32, 8 * small)
+        small = max(2048, 8 * small)
     return labels
 
 
