@@ -5,14 +5,11 @@ hashes.  Sets that agree on a whole band of minima share a bucket; pairs from
 a bucket are checked on their signatures and then on their full sets, and
 linked documents form connected components.
 
-No bucket is expanded into all of its pairs: each round compares its members
-with one of them, the hub that shares most buckets with others, and a bucket
-whose members are then all connected is done.  Only buckets that stay undecided
-go on; small ones are finished by comparing their members that are not
-connected yet, larger ones get a new hub, and the size that counts as small
-grows each round, so that every pair that could link two components is
-compared in the end.  Pairs are left out only where shingles that no other
-candidate holds rule out the similarity.
+No bucket is expanded into all of its pairs.  Its members are first compared
+with one of them, the hub that shares most buckets with others; a bucket whose
+members are then all connected is done.  What stays undecided is told apart by
+how the sets differ from what most members of the bucket hold: two of them can
+only be similar if they are close to that centre or share differences from it.
 """
 
 from __future__ import annotations
@@ -30,6 +27,10 @@ from escalade.llm.hashing import constants, mix64, shingles, text_parts, word_ha
 from escalade.llm.stored import stored
 
 
+#: Up to this many undecided members of a bucket are compared with each other, at most two and a half pairs for each.
+FEW = 6
+
+
 @dataclass(frozen=True)
 class MinHash:
     """Sets are linked when ``100 * intersection >= percent * union``.
@@ -153,75 +154,90 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, how: MinHash)
     return joined(likely, texts, "text").mapInArrow(sets_agree, "u binary, v binary")
 
 
-def _common_sizes(texts: DataFrame, how: MinHash, part_rows: int = 4_000_000) -> DataFrame:
-    """``node, size, common``: the size of each set, and how many of its shingles another one of ``texts`` holds too."""
-    words = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = words // 5 // part_rows + 1
+def _set_arrays(texts: DataFrame, how: MinHash) -> DataFrame:
+    """``node, shingles``: the full set of each text as an array."""
 
-    def split(batches):
+    def run(batches):
         for batch in batches:
             for row, sets in shingle_sets(batch.column(1), how.words):
-                nodes, part, some = [], [], []
-                for i, s in enumerate(sets):
-                    cut = np.searchsorted(s, np.array([(p << 64) // parts for p in range(1, parts)], np.uint64))
-                    for p, piece in enumerate(np.split(s, cut)):
-                        nodes.append(row + i)
-                        part.append(p)
-                        some.append(piece.tobytes())
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(nodes)), pa.array(part), pa.array(some, pa.binary())], ["node", "part", "shingles"])
-
-    def count(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
-        size = np.array([len(s) for s in sets])
-        _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        common = np.bincount(np.repeat(np.arange(len(sets)), size), weights=times[place] > 1, minlength=len(sets))
-        return pa.table({"node": table["node"], "size": size, "common": common.astype(np.int64)})
-
-    found = texts.select("node", "text").mapInArrow(split, "node binary, part long, shingles binary").groupBy("part").applyInArrow(
-        count, "node binary, size long, common long")
-    return found.groupBy("node").agg(F.sum("size").alias("size"), F.sum("common").alias("common"))
+                ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
+                flat = pa.array(np.concatenate(sets).view(np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.ListArray.from_arrays(pa.array(ends), flat)], ["node", "shingles"])
+
+    return texts.select("node", "text").mapInArrow(run, "node binary, shingles array<long>")
+
+
+def _pairs_about_centre(members: DataFrame, texts: DataFrame, how: MinHash) -> DataFrame:
+    """Pairs ``u, v`` that link whatever can be linked within each bucket of ``bucket, node, label, n``.
+
+    A bucket's centre is the set of shingles that more than half of its members
+    hold, and D(x) is what x has beyond the centre or lacks of it.  Sets x and y
+    differ in ``|D(x)| + |D(y)| - 2 |D(x) & D(y)|`` shingles, and are similar if
+    that is at most ``(100 - percent) / (100 + percent)`` of ``|x| + |y|``.  With
+    ``excess(x) = (100 + percent) |D(x)| - (100 - percent) |x|`` this reads
+    ``2 (100 + percent) |D(x) & D(y)| >= excess(x) + excess(y)``.  Where the right
+    side is not positive, both are similar to the member of least excess, which is
+    compared with all others.  Any other pair shares differences; with these in
+    order of rarity, the first one shared must leave enough of them to come.
+    """
+    far, near = 100 + how.percent, 100 - how.percent
+    rows = stored(members.join(_set_arrays(texts, how), "node"), "members")
+    held = rows.select("bucket", "n", F.explode("shingles").alias("s")).groupBy("bucket", "n", "s").agg(F.count("*").alias("times"))
+    centre = held.where(2 * F.col("times") > F.col("n")).groupBy("bucket").agg(F.collect_list("s").alias("centre"))
+    none = F.array().cast("array<long>")
+    rows = rows.join(centre, "bucket", "left").withColumn("centre", F.coalesce("centre", none))
+    rows = rows.withColumn("apart", F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles")))
+    rows = rows.withColumn("excess", far * F.size("apart") - near * F.size("shingles")).select("bucket", "node", "label", "excess", "apart")
+    rows = stored(rows, "differences")
+
+    least = rows.groupBy("bucket").agg(F.min(F.struct("excess", "node", "label")).alias("least"))
+    by_least = rows.join(least, "bucket").where(F.col("label") != F.col("least.label")).select(F.col("least.node").alias("u"), F.col("node").alias("v"))
+
+    single = rows.select("bucket", "node", F.explode("apart").alias("s"))
+    shared = single.groupBy("bucket", "s").agg(F.count("*").alias("times")).where("times > 1")
+    order = single.join(shared, ["bucket", "s"]).groupBy("bucket", "node").agg(F.sort_array(F.collect_list(F.struct("times", "s"))).alias("order"))
+    order = order.join(rows.drop("apart"), ["bucket", "node"]).join(least, "bucket")
+    order = order.select("bucket", "node", "label", "excess", F.col("least.excess").alias("least"), F.size("order").alias("all"), F.posexplode("order").alias("at", "one"))
+    order = order.select("bucket", "node", "label", "excess", "least", (2 * far * (F.col("all") - F.col("at"))).alias("rest"), F.col("one.s").alias("s"))
+    order = stored(order.where(F.col("rest") >= F.col("excess") + F.col("least")).drop("least"), "order")
+    other = order.select("bucket", "s", *[F.col(c).alias(f"{c}_v") for c in ("node", "label", "excess", "rest")])
+    need = F.col("excess") + F.col("excess_v")
+    by_difference = order.join(other, ["bucket", "s"]).where(
+        (F.col("node") < F.col("node_v")) & (F.col("label") != F.col("label_v")) & (need > 0) & (F.least("rest", "rest_v") >= need))
+    return by_least.union(by_difference.select(F.col("node").alias("u"), F.col("node_v").alias("v")))
 
 
 def _links(docs: DataFrame, sets: DataFrame, how: MinHash) -> DataFrame | None:
     """``node, label`` of every set linked with another, or None where there are none."""
     members = _buckets(sets, how)
     shared = members.groupBy("bucket").count().where("count > 1")
-    open_ = stored(members.join(shared, "bucket"), "buckets")
-    company = open_.groupBy("node").agg(F.sum("count").alias("company"))
-    wanted = open_.select("node").distinct().join(sets.select("node", "doc_id", "text_key"), "node")
+    members = stored(members.join(shared, "bucket"), "buckets")
+    if members.isEmpty():
+        return None
+    company = members.groupBy("node").agg(F.sum("count").alias("company"))
+    wanted = company.select("node").join(sets.select("node", "doc_id", "text_key"), "node")
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     same = keyed["doc_id"].eqNullSafe(wanted["doc_id"]) & (keyed["text_key"] == wanted["text_key"])
     texts = stored(keyed.join(wanted, same).select("node", "text").dropDuplicates(["node"]), "texts")
 
-    labels, sizes, small = None, None, 0
-    open_ = stored(open_.select("bucket", "node").join(company, "node"), "buckets")
-    while open_.limit(1).count():
-        if labels is None:
-            now = open_.withColumn("label", F.col("node"))
-        else:
-            now = open_.join(labels, "node", "left").select("bucket", "node", "company", F.coalesce("label", "node").alias("label"))
-        state = now.groupBy("bucket").agg(F.count("*").alias("n"), F.max(F.struct("company", "node", "label")).alias("hub"),
-                                          F.min("label").alias("first"), F.max("label").alias("last"))
-        now = stored(now.join(state.where("first != last").drop("first", "last"), "bucket"), "undecided")
-        by_hub = now.where((F.col("n") > small) & (F.col("label") != F.col("hub.label"))).select(F.col("hub.node").alias("u"), F.col("node").alias("v"))
-        pairs = by_hub
-        if small:
-            if sizes is None:
-                sizes = stored(_common_sizes(texts.join(now.select("node").distinct(), "node"), how), "sizes")
-            few = now.where(F.col("n") <= small).select("bucket", "node", "label").join(sizes, "node")
-            other = few.select("bucket", F.col("node").alias("v"), F.col("label").alias("other"), F.col("size").alias("size_v"), F.col("common").alias("common_v"))
-            # The intersection holds common shingles alone.
-            possible = (100 + how.percent) * F.least("common", "common_v") >= how.percent * (F.col("size") + F.col("size_v"))
-            by_pair = few.join(other, "bucket").where((F.col("node") < F.col("v")) & (F.col("label") != F.col("other")) & possible)
-            pairs = pairs.union(by_pair.select(F.col("node").alias("u"), "v"))
+    def compared(pairs):
         pairs = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-        found = _similar(pairs, sets, texts, how)
-        if labels is not None:
-            found = found.union(labels.select("node", "label"))
-        labels = stored(components(found), "labels")
-        open_ = now.where((F.col("n") > small) & (F.col("node") != F.col("hub.node"))).select("bucket", "node", "company")
-        small = max(2048, 8 * small)
-    return labels
+        return _similar(pairs, sets, texts, how)
+
+    members = members.select("bucket", "node").join(company, "node")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("hub"))
+    members = stored(members.join(hubs, "bucket").select("bucket", "node", F.col("hub.node").alias("hub")), "hubs")
+    labels = stored(components(compared(members.where("node != hub").select(F.col("hub").alias("u"), F.col("node").alias("v")))), "labels")
+
+    rest = members.where("node != hub").select("bucket", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    state = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("first"), F.max("label").alias("last"))
+    rest = stored(rest.join(state.where("first != last").select("bucket", "n"), "bucket"), "undecided")
+    few, many = rest.where(F.col("n") <= FEW), rest.where(F.col("n") > FEW)
+    other = few.select("bucket", F.col("node").alias("v"), F.col("label").alias("other"))
+    pairs = few.join(other, "bucket").where((F.col("node") < F.col("v")) & (F.col("label") != F.col("other"))).select(F.col("node").alias("u"), "v")
+    if not many.isEmpty():
+        pairs = pairs.union(_pairs_about_centre(many, texts.join(many.select("node").distinct(), "node"), how))
+    return components(compared(pairs).union(labels.select("node", "label")))
 
 
 def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
