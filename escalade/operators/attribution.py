@@ -267,11 +267,15 @@ def feature_value_text(feature: Column, values: Column) -> Column:
     return F.element_at(values, feature)
 
 
+#: Names of region indicators start with either, in fixed and in fitted encodings.
+REGION_INDICATORS = ("region_", "region=")
+
+
 def raw_value_map(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Column:
     """Map source column -> value as text: region as stored, integers plain, others to 4 decimals."""
     items = []
     extra = ["region"] if "region" in df.columns else []
-    for f in [x for x in features if not x.startswith("region_")] + extra:
+    for f in [x for x in features if not x.startswith(REGION_INDICATORS)] + extra:
         c = F.col(f)
         if f == "region":
             txt = c
@@ -291,7 +295,8 @@ def top_factors(attributions: DataFrame, raw: DataFrame, n: int = 3,
     input order.  ``raw`` holds each ticket's training-set values (with the
     derived features).  Only twelve values per ticket are collected.
     """
-    original = F.when(F.col("feature").startswith("region_"), F.lit("region")).otherwise(F.col("feature"))
+    indicator = F.col("feature").startswith(REGION_INDICATORS[0]) | F.col("feature").startswith(REGION_INDICATORS[1])
+    original = F.when(indicator, F.lit("region")).otherwise(F.col("feature"))
     a = attributions.select("ticket_id", "feature", "shap_value", original.alias("original_feature"),
                             _feature_position(features).alias("pos"))
     per = a.groupBy("ticket_id").agg(

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escalade.functions.times import parse_text_time
 from escalade.operators import attribution, evaluation
 from escalade.operators.encoding import DERIVED, MODEL_FEATURES, fixed_encoding
 from escalade.operators.scoring import load_models, score_all
@@ -17,6 +18,11 @@ from escalade.plans.store import split_training_set
 SCORING_MODEL = "xgboost"
 
 
+def ticket_facts(tickets: DataFrame) -> DataFrame:
+    """What worklists show of a ticket beside its score."""
+    return tickets.select("ticket_id", "status", "priority", "agent_id", parse_text_time("created_at").alias("created_at"))
+
+
 class FrozenContext:
     """Training set, its split, fixed encoding and the frozen models of one source folder."""
 
@@ -74,11 +80,8 @@ class FrozenContext:
 
     def scored_tickets(self, model_name: str = SCORING_MODEL) -> DataFrame:
         """Scores of one model with the raw ticket facts (status, priority, creation, agent)."""
-        from escalade.functions.times import parse_text_time
-        t = self.tables.tickets.select("ticket_id", "status", "priority", "agent_id",
-                                       parse_text_time("created_at").alias("created_at"))
         return self.scores.where(F.col("model_name") == model_name).select("ticket_id", "risk_score") \
-            .join(t, "ticket_id", "left")
+            .join(ticket_facts(self.tables.tickets), "ticket_id", "left")
 
 
 def score_feature_store(spark: SparkSession, source: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from escalade.operators import attribution as attr
 from escalade.operators.monitoring import at_risk_tickets, risk_worklist
-from escalade.plans import etl, monitoring, store, training
-from escalade.plans.common import warehouse_for
+from escalade.plans import etl, store, training
+from escalade.plans.common import Tables, warehouse_for
+from escalade.plans.frozen import ticket_facts
 from escalade.sources.sinks import write_json_lines, write_wrapped_json
 
 LOADERS = {"logistic_regression": LogisticRegressionModel, "xgboost": GBTClassificationModel,
@@ -19,19 +20,21 @@ LOADERS = {"logistic_regression": LogisticRegressionModel, "xgboost": GBTClassif
 
 
 def explain_test_tickets(spark: SparkSession, source: str, warehouse=None,
-                         generated_at: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+                         generated_at: dt.datetime = dt.datetime(2025, 1, 1),
+                         inputs: training.TrainingContext | None = None) -> DataFrame:
     """Reload the best trained model, attribute its test-row log-odds, write per-ticket and global factors.
 
     Tree models are read back into path tables and attributed exactly; the
     logistic model is attributed against the training-row mean.  Returns
-    the per-ticket top factors.
+    the per-ticket top factors with the values that the training set holds,
+    region indicators being traced back to ``region``.
     """
     wh = warehouse_for(spark, warehouse)
+    ctx = inputs or training.TrainingContext(spark, source)
     if not wh.exists("best_model"):
-        training.train_compare_models(spark, source, wh)
+        training.train_compare_models(spark, source, wh, ctx)
     best = wh.read("best_model").first()["model_name"]
     model = LOADERS[best].load(wh.path(f"models/{best}"))
-    ctx = training.TrainingContext(spark, source)
     names = ctx.names
     vec = ctx.matrix.select("ticket_id", "split",
                             *[F.col("features")[i].alias(f"f{i}") for i in range(len(names))])
@@ -47,14 +50,12 @@ def explain_test_tickets(spark: SparkSession, source: str, warehouse=None,
     # Positions are named f0, f1, ... while computing, as the encoded names
     # may differ only in case; the readable names are put back at the end.
     rename = F.create_map(*[x for c, n in zip(cols, names) for x in (F.lit(c), F.lit(n))])
-    named = long.withColumn("feature", F.element_at(rename, F.col("feature")))
-    factors = attr.top_factors(long, test, features=cols).withColumn(
-        "top_features", F.transform("top_features", lambda x: x.withField("feature", F.element_at(rename, x["feature"]))
-                                    .withField("original_feature", F.element_at(rename, x["original_feature"]))))
+    long = long.withColumn("feature", F.element_at(rename, F.col("feature"))).checkpoint()
+    factors = attr.top_factors(long, ctx.raw.where(F.col("split") == "test"), features=names)
     factors = factors.checkpoint()
     write_json_lines(factors, wh.path("explanations/best_model_factors_jsonl"))
     write_wrapped_json(factors, wh.path("explanations/best_model_factors_json"), generated_at)
-    attr.global_importance(long, cols).withColumn("feature", F.element_at(rename, F.col("feature"))).write.mode("overwrite").option("header", True) \
+    attr.global_importance(long, names).write.mode("overwrite").option("header", True) \
         .csv(wh.path("explanations/best_model_importance_csv"))
     return factors
 
@@ -106,14 +107,14 @@ def nightly_refresh(spark: SparkSession, source: str, warehouse=None,
     """
     wh = warehouse_for(spark, warehouse)
     etl.run_ticket_etl(spark, source, run_time, warehouse=wh)
-    store.build_feature_store(spark, source, warehouse=wh, generated_at=run_time, as_of=run_time)
-    training.train_compare_models(spark, source, warehouse=wh)
-    explain_test_tickets(spark, source, warehouse=wh, generated_at=run_time)
+    rows = store.build_feature_store(spark, source, warehouse=wh, generated_at=run_time, as_of=run_time)
+    ctx = training.TrainingContext(spark, source, rows)
+    training.train_compare_models(spark, source, warehouse=wh, inputs=ctx)
+    explain_test_tickets(spark, source, warehouse=wh, generated_at=run_time, inputs=ctx)
     best = wh.read("best_model").first()["model_name"]
     model = LOADERS[best].load(wh.path(f"models/{best}"))
-    ctx = training.TrainingContext(spark, source)
     probs = training.tr.test_probabilities(model, ctx.matrix, best == "logistic_regression")
     scored = probs.select("ticket_id", F.col("probability").alias("risk_score")).join(
-        monitoring.FrozenContext(spark, source).scored_tickets().drop("risk_score"), "ticket_id", "left")
+        ticket_facts(Tables(spark, source).tickets), "ticket_id", "left")
     worklist = risk_worklist(at_risk_tickets(scored))
     return wh.replace("risk_worklist", worklist, sort_by="position")

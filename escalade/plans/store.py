@@ -25,9 +25,11 @@ def training_set(spark: SparkSession, source: str, as_of: dt.datetime = DEFAULT_
     return feature_store(core, sent, escalation_label(t.tickets), check=check).checkpoint()
 
 
-def split_training_set(spark: SparkSession, source: str, test_size: float = 0.2) -> DataFrame:
-    """Training set with its ``split`` column, checkpointed."""
-    return encoding.ordered_split(training_set(spark, source), test_size=test_size).checkpoint()
+def split_training_set(spark: SparkSession, source: str, test_size: float = 0.2,
+                       rows: DataFrame | None = None) -> DataFrame:
+    """Training set (``rows`` if it is stored already) with its ``split`` column, checkpointed."""
+    rows = training_set(spark, source) if rows is None else rows
+    return encoding.ordered_split(rows, test_size=test_size).checkpoint()
 
 
 def build_feature_store(spark: SparkSession, source: str, warehouse=None,
@@ -72,8 +74,8 @@ def fixed_encoding(spark: SparkSession, source: str) -> DataFrame:
     return encoding.fixed_encoding(training_set(spark, source))
 
 
-def _fitted(spark, source, approximate=False):
-    df = encoding.with_derived(split_training_set(spark, source))
+def _fitted(spark, source, approximate=False, rows=None):
+    df = encoding.with_derived(split_training_set(spark, source, rows=rows))
     train = df.where(F.col("split") == "train")
     return df, encoding.scaling_stats(train, approximate=approximate), train
 
@@ -97,11 +99,14 @@ def one_hot_regions(spark: SparkSession, source: str) -> DataFrame:
     return encoding.one_hot(df, cats)
 
 
-def model_inputs(spark: SparkSession, source: str) -> tuple[DataFrame, list[str]]:
-    """Feature matrix (checkpointed) and the names of its vector positions."""
-    df, stats, train = _fitted(spark, source)
+def model_inputs(spark: SparkSession, source: str, rows: DataFrame | None = None) -> tuple[DataFrame, list[str], DataFrame]:
+    """Feature matrix (checkpointed), the names of its vector positions, and the values before encoding.
+
+    ``rows`` is the training set where it is stored already.
+    """
+    df, stats, train = _fitted(spark, source, rows=rows)
     cats = encoding.region_categories(train)
-    return encoding.feature_matrix(df, stats, cats).checkpoint(), encoding.feature_names(stats, cats)
+    return encoding.feature_matrix(df, stats, cats).checkpoint(), encoding.feature_names(stats, cats), df
 
 
 def feature_matrix(spark: SparkSession, source: str) -> DataFrame:
