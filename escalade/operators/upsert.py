@@ -2,9 +2,10 @@
 
 Every activity feature is built from per-ticket sums, minima and maxima,
 so a new batch is folded into a small per-ticket state table and only the
-tickets the batch touches are recomputed.  The highest ``event_id`` merged
-is recorded, so merging a batch twice changes nothing (batches are ranges of
-``event_id``).
+tickets the batch touches are recomputed.  The state table carries the highest
+``event_id`` merged, so merging a batch twice changes nothing (batches are
+ranges of ``event_id``).  It is written last: a run that stops before leaves
+the old state, and merging the batch again gives the same feature rows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from escalade.sources.warehouse import Warehouse
 
 STATE = "features_core_state"
 CORE = "features_core"
-MARK = "features_core_mark"
+NOTHING_MERGED = -(1 << 63)
 
 
 def activity_state(events: DataFrame, created: DataFrame) -> DataFrame:
@@ -67,36 +68,31 @@ class CoreFeatureMerger:
         self.created = tickets.select("ticket_id", parse_text_time("created_at").alias("created_at"))
 
     def mark(self) -> int:
-        if not self.wh.exists(MARK):
-            return -(1 << 63)
-        return self.wh.read(MARK).agg(F.max("max_event_id")).first()[0]
+        """The highest ``event_id`` merged so far."""
+        top = self.wh.read(STATE).agg(F.max("merged_to")).first()[0] if self.wh.exists(STATE) else None
+        return NOTHING_MERGED if top is None else top
 
-    def _record(self, events: DataFrame) -> None:
-        top = events.agg(F.max("event_id").alias("max_event_id"))
-        self.wh.append(MARK, top.where(F.col("max_event_id").isNotNull()))
+    def _publish(self, core: DataFrame, state: DataFrame, events: DataFrame) -> DataFrame:
+        top = events.agg(F.max("event_id")).first()[0]
+        out = self.wh.replace(CORE, core, sort_by="ticket_id")
+        self.wh.replace(STATE, state.withColumn("merged_to", F.lit(top).cast("bigint")), sort_by="ticket_id")
+        return out
 
     def initial(self, events: DataFrame) -> DataFrame:
         """Build state and features from a first load of events."""
-        state = self.wh.replace(STATE, activity_state(events, self.created), sort_by="ticket_id")
-        core = self.wh.replace(CORE, assemble_core(self.tickets, self.customers, self.agents, state, self.as_of),
-                               sort_by="ticket_id")
-        self._record(events)
-        return core
+        state = activity_state(events, self.created).checkpoint()
+        return self._publish(assemble_core(self.tickets, self.customers, self.agents, state, self.as_of), state, events)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Fold a batch into the state and rewrite only the touched tickets' rows."""
         new = batch.where(F.col("event_id") > F.lit(self.mark()))
         delta = activity_state(new, self.created).checkpoint()
         if delta.isEmpty():
-            self._record(new)
             return self.wh.read(CORE)
-        state = self.wh.read(STATE)
+        state = self.wh.read(STATE).drop("merged_to")
         touched = fold_state(state, delta)
         new_state = state.join(delta.select("ticket_id"), "ticket_id", "left_anti").unionByName(touched).checkpoint()
         rows = assemble_core(self.tickets, self.customers, self.agents, touched, self.as_of, how="inner")
         core = self.wh.read(CORE)
         new_core = core.join(delta.select("ticket_id"), "ticket_id", "left_anti").unionByName(rows).checkpoint()
-        self.wh.replace(STATE, new_state, sort_by="ticket_id")
-        out = self.wh.replace(CORE, new_core, sort_by="ticket_id")
-        self._record(new)
-        return out.select(*CORE_COLUMNS)
+        return self._publish(new_core, new_state, new).select(*CORE_COLUMNS)
