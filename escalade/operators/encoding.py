@@ -1,21 +1,24 @@
 """Model inputs: the ordered split, fixed and fitted encodings, and class weights.
 
-Fitted statistics (medians, means, deviations, categories, class counts)
-are computed on training rows only, brought to the driver as a handful of
-numbers and applied to every row as literals, the way a fitted MLlib stage
-carries its parameters.
+Everything fitted comes from training rows only.  Medians, means, deviations
+and class counts are a handful of numbers and are applied to every row as
+literals; the categories, whose number grows with the data, stay a table that
+rows are joined with.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escalade.operators.features import derived_features
+from escalade.operators.monitoring import global_positions
 from escalade.operators.selection import DEFAULT_ACCURACY, exact_median, kth_smallest
+from escalade.sources.warehouse import Warehouse
 
 RAW_NUMERIC = ["ticket_age_hrs", "num_transfers", "num_msgs_first_2h", "avg_response_time_secs",
                "experience_years", "sentiment"]
@@ -24,7 +27,6 @@ SCALED = RAW_NUMERIC + DERIVED
 REGIONS = ["North", "South", "East", "West"]
 # The twelve model inputs, in the order the frozen models and attributions use.
 MODEL_FEATURES = RAW_NUMERIC + [f"region_{r}" for r in REGIONS] + DERIVED
-MAX_CATEGORIES = 10_000
 
 
 def ordered_split(df: DataFrame, order: str = "ticket_id", test_size: float = 0.2,
@@ -86,49 +88,74 @@ def scaling_stats(train: DataFrame, columns: Sequence[str] = SCALED, approximate
     return out
 
 
-def impute_and_scale(df: DataFrame, stats: Sequence[tuple[str, float, float, float]]) -> DataFrame:
+def _scaled(stats: Sequence[tuple[str, float, float, float]]) -> list[Column]:
     """(value filled with the training median - training mean) / training deviation, per feature."""
     cols = []
     for c, fill, mean, sd in stats:
         v = F.coalesce(F.col(c), F.lit(fill)) if fill is not None else F.col(c)
         cols.append(((v - F.lit(mean)) / F.lit(sd)).alias(c))
-    return df.select("ticket_id", *cols)
+    return cols
+
+
+def impute_and_scale(df: DataFrame, stats: Sequence[tuple[str, float, float, float]]) -> DataFrame:
+    """Each row's numeric features, filled and standardised with training statistics."""
+    return df.select("ticket_id", *_scaled(stats))
+
+
+def region_categories(train: DataFrame, column: str = "region") -> DataFrame:
+    """``category, position``: distinct training values (null read as ``missing``), numbered from 0 by code point."""
+    seen = train.select(F.coalesce(F.col(column), F.lit("missing")).alias("category")).distinct()
+    return global_positions(seen, [F.col("category")]).select("category", (F.col("position") - 1).alias("position"))
+
+
+def _with_position(df: DataFrame, categories: DataFrame, column: str = "region") -> DataFrame:
+    """Add ``own``, the position of the row's category; null where training rows never had it."""
+    named = categories.select(F.col("category").alias("_category"), F.col("position").alias("own"))
+    return df.join(named, F.coalesce(F.col(column), F.lit("missing")) == F.col("_category"), "left").drop("_category")
 
 
-def region_categories(train: DataFrame, column: str = "region") -> list[str]:
-    """Distinct training values (null read as ``missing``), sorted by code point."""
-    rows = (train.select(F.coalesce(F.col(column), F.lit("missing")).alias("c")).distinct()
-            .limit(MAX_CATEGORIES + 1).collect())
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories in {column}")
-    return sorted(r["c"] for r in rows)
+def one_hot(df: DataFrame, categories: DataFrame, column: str = "region") -> DataFrame:
+    """Long form: one row per input row and category with its 0/1 value; an unseen value gives all zeros."""
+    n = categories.count()
+    rows = _with_position(df, categories, column).where(F.lit(n > 0))
+    rows = rows.select("ticket_id", "own", F.explode(F.sequence(F.lit(0), F.lit(max(n - 1, 0)))).alias("position"))
+    return rows.join(categories, "position").select(
+        "ticket_id", "category", F.col("own").eqNullSafe(F.col("position")).cast("int").alias("value"))
 
 
-def one_hot_columns(column: str, categories: Sequence[str]):
-    """Indicator expressions, one per category; an unseen value gives all zeros."""
-    v = F.coalesce(F.col(column), F.lit("missing"))
-    return [(v == F.lit(cat)).cast("int") for cat in categories]
+@dataclass(frozen=True)
+class Encoding:
+    """What turns tickets into model inputs: scaling statistics and region categories of the training rows."""
 
+    stats: Sequence[tuple[str, float, float, float]]
+    categories: DataFrame
 
-def one_hot(df: DataFrame, categories: Sequence[str], column: str = "region") -> DataFrame:
-    """Long form: one row per input row and category with its 0/1 value."""
-    pairs = F.arrays_zip(F.array(*[F.lit(c) for c in categories]).alias("category"),
-                         F.array(*one_hot_columns(column, categories)).alias("value"))
-    return df.select("ticket_id", F.inline(pairs))
+    def names(self) -> list[str]:
+        """Names of the vector positions, one for each coefficient of a linear model."""
+        return [c for c, *_ in self.stats] + [f"region={r.category}" for r in self.categories.orderBy("position").collect()]
 
+    def apply(self, df: DataFrame, *keep: str) -> DataFrame:
+        """Columns ``keep`` and ``features``: scaled numerics, then region indicators, as one ``array<double>``.
 
-def feature_matrix(df: DataFrame, stats, categories: Sequence[str]) -> DataFrame:
-    """Scaled numerics then region indicators as one ``array<double>`` per row, with label and split."""
-    scaled = impute_and_scale(df, stats)
-    joined = df.select("ticket_id", "split", "escalated_flag", "region").join(scaled, "ticket_id")
-    vec = F.array(*[F.col(c) for c, *_ in stats],
-                  *[x.cast("double") for x in one_hot_columns("region", categories)])
-    return joined.select("ticket_id", "split", "escalated_flag", vec.alias("features"))
+        ``df`` has the columns of ``with_derived``.
+        """
+        n, zero = self.categories.count(), F.lit(0.0)
+        one = F.concat(F.array_repeat(zero, F.col("own")), F.array(F.lit(1.0)), F.array_repeat(zero, F.lit(n - 1) - F.col("own")))
+        regions = F.coalesce(one, F.array_repeat(zero, n))
+        return _with_position(df, self.categories).select(*keep, F.concat(F.array(*_scaled(self.stats)), regions).alias("features"))
 
+    def save(self, warehouse: Warehouse, name: str) -> None:
+        """Store the encoding as two tables whose names begin with ``name``."""
+        stats = warehouse.spark.createDataFrame(
+            [(i, *s) for i, s in enumerate(self.stats)], "place int, feature string, fill double, mean double, deviation double")
+        warehouse.replace(f"{name}_scaling", stats)
+        warehouse.replace(f"{name}_regions", self.categories)
 
-def feature_names(stats, categories: Sequence[str]) -> list[str]:
-    """Names of the feature vector positions."""
-    return [c for c, *_ in stats] + [f"region={c}" for c in categories]
+    @classmethod
+    def load(cls, warehouse: Warehouse, name: str) -> Encoding:
+        """Read back what ``save`` stored."""
+        stats = warehouse.read(f"{name}_scaling").orderBy("place").collect()
+        return cls([(r.feature, r.fill, r["mean"], r.deviation) for r in stats], warehouse.read(f"{name}_regions"))
 
 
 def class_weights(train: DataFrame, label: str = "escalated_flag") -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escalade.operators import attribution as attr
+from escalade.operators.encoding import Encoding, with_derived
+from escalade.operators.features import DEFAULT_AS_OF
 from escalade.operators.monitoring import at_risk_tickets, risk_worklist
 from escalade.plans import etl, store, training
 from escalade.plans.common import Tables, warehouse_for
@@ -60,6 +62,24 @@ def explain_test_tickets(spark: SparkSession, source: str, warehouse=None,
     return factors
 
 
+def score_with_saved_model(spark: SparkSession, source: str, warehouse=None,
+                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Escalation probability of every ticket in ``source`` under the best saved model.
+
+    The model's own encoding is read back with it, so nothing is fitted on the
+    tickets that are scored.  A warehouse without models gets them first, from
+    the tickets in ``source``.
+    """
+    wh = warehouse_for(spark, warehouse)
+    if not wh.exists("best_model"):
+        training.train_compare_models(spark, source, wh)
+    best = wh.read("best_model").first()["model_name"]
+    model = LOADERS[best].load(wh.path(f"models/{best}"))
+    rows = with_derived(store.training_set(spark, source, as_of))
+    inputs = Encoding.load(wh, f"models/{best}").apply(rows, "ticket_id", "escalated_flag")
+    return training.tr.test_probabilities(model, inputs, best == "logistic_regression").select("ticket_id", "probability")
+
+
 def mllib_trees(name: str, model, cols: list[str]):
     """An MLlib tree ensemble as a path table model: boosted trees in log-odds, forest in probability."""
     from escalade.operators.scoring import FrozenModel, Node

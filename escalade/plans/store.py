@@ -99,14 +99,15 @@ def one_hot_regions(spark: SparkSession, source: str) -> DataFrame:
     return encoding.one_hot(df, cats)
 
 
-def model_inputs(spark: SparkSession, source: str, rows: DataFrame | None = None) -> tuple[DataFrame, list[str], DataFrame]:
-    """Feature matrix (checkpointed), the names of its vector positions, and the values before encoding.
+def model_inputs(spark: SparkSession, source: str,
+                 rows: DataFrame | None = None) -> tuple[DataFrame, encoding.Encoding, DataFrame]:
+    """Feature matrix (checkpointed), the fitted encoding, and the values before encoding.
 
     ``rows`` is the training set where it is stored already.
     """
     df, stats, train = _fitted(spark, source, rows=rows)
-    cats = encoding.region_categories(train)
-    return encoding.feature_matrix(df, stats, cats).checkpoint(), encoding.feature_names(stats, cats), df
+    fitted = encoding.Encoding(stats, encoding.region_categories(train))
+    return fitted.apply(df, "ticket_id", "split", "escalated_flag").checkpoint(), fitted, df
 
 
 def feature_matrix(spark: SparkSession, source: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from escalade.operators.encoding import Encoding, one_hot, region_categories
 from escalade.operators.monitoring import risk_worklist
 from escalade.operators.selection import exact_median
 from escalade.operators.store import export_dataset, read_training_csv
@@ -60,3 +61,17 @@ def test_stream_reads_a_table_that_is_a_folder_of_parts(spark):
 def test_best_round_stops_after_patience():
     assert best_round([5, 4, 3, 3.5, 3.4, 2], patience=2) == 3
     assert best_round([5, 4, 3, 3.5, 3.4, 2], patience=3) == 6
+
+
+def test_regions_are_encoded_whatever_their_number(spark):
+    train = spark.range(12_000).select(F.format_string("r%05d", "id").alias("region"))
+    new = spark.createDataFrame([(1, "r00002", 5.0), (2, None, None), (3, "r11999", 1.0)], "ticket_id long, region string, age double")
+    fitted = Encoding([("age", 3.0, 1.0, 2.0)], region_categories(train))
+    found = {r.ticket_id: r.features for r in fitted.apply(new, "ticket_id").collect()}
+    assert {i: (len(f), f[0], [k for k, x in enumerate(f[1:]) if x]) for i, f in found.items()} == {
+        1: (12_001, 2.0, [2]), 2: (12_001, 1.0, []), 3: (12_001, 0.0, [11_999])}
+    assert fitted.names()[:2] == ["age", "region=r00000"]
+
+    few = region_categories(spark.createDataFrame([("b",), (None,), ("b",)], "region string"))
+    assert sorted(map(tuple, one_hot(new.replace("r00002", "b"), few).collect())) == [
+        (1, "b", 1), (1, "missing", 0), (2, "b", 0), (2, "missing", 1), (3, "b", 0), (3, "missing", 0)]

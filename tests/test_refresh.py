@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from escalade.plans.frozen import ticket_facts
-from escalade.plans.refresh import nightly_refresh
+from escalade.plans.refresh import nightly_refresh, score_with_saved_model
 from escalade.sources.tables import read_table
 from escalade.sources.warehouse import Warehouse
 
@@ -29,3 +29,7 @@ def test_refresh_publishes_a_worklist_and_raw_explanations(spark, data_dir, tmp_
         if stored is not None:
             shown = f["feature_value"]
             assert shown == stored if f["original_feature"] == "region" else abs(float(shown) - stored) < 1e-4
+
+    # The reloaded model and encoding score the same tickets alike, without a fit.
+    scores = {r.ticket_id: r.probability for r in score_with_saved_model(spark, f"{data_dir}/sf0.001", wh, when).collect()}
+    assert set(scores) == set(rows) and all(abs(scores[r.ticket_id] - r.risk_score) < 1e-9 for r in worklist)
