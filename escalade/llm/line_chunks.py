@@ -73,8 +73,9 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 4, long_line: int
     places = stored(_chunks(docs, mean_lines, long_line, False).distinct(), "chunks")
     contents = _chunks(docs, mean_lines, long_line, True).groupBy("a", "b", "chunk").count()
     repeated = contents.groupBy("a", "b").agg(F.sum("count").alias("n"), F.count("*").alias("contents")).where("n > 1 and contents = 1")
-    repeated = stored(places.join(repeated.select("a", "b"), ["a", "b"]), "repeated")
-    first = repeated.groupBy("a", "b").agg(F.min(F.struct("doc_id", "text_key", "first_line")).alias("first"))
+    # One row per chunk, stored before each join: adaptive execution can then split a chunk that very many documents hold.
+    repeated = stored(places.join(stored(repeated.select("a", "b"), "contents"), ["a", "b"]), "repeated")
+    first = stored(repeated.groupBy("a", "b").agg(F.min(F.struct("doc_id", "text_key", "first_line")).alias("first")), "first")
     later = repeated.join(first, ["a", "b"]).where(F.struct("doc_id", "text_key", "first_line") != F.col("first"))
     gone = later.groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_list(F.struct("first_line", "n_lines"))).alias("gone"))
