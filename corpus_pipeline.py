@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from escalade.llm.language_filters import UNKNOWN, identify, learn_filters
 from escalade.llm.line_chunks import remove_repeated_chunks
 from escalade.llm.mixing import mixed_documents
-from escalade.llm.near_duplicates import near_duplicates
+from escalade.llm.near_duplicates import MinHash, near_duplicates
 from escalade.llm.packing import pack_documents
 from escalade.llm.queries import byte_bpe
 from escalade.llm.rows import keyed, same_row, unpacked
@@ -21,6 +21,9 @@ from escalade.llm.stored import stored
 #: Texts below this score are in none of the learned languages; a half-and-half text of two of them scores 0.3.
 LEAST_SCORE = 0.1
 
+#: Near duplicates share four fifths of their shingles; with 36 bands such a pair is missed less than once in a million.
+ALIKE = MinHash(percent=80, bands=36)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those in no language that the labels of ``docs`` teach."""
@@ -38,7 +41,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id", "text_key").distinct()
+    kept = near_duplicates(docs, ALIKE).where("kept").select("doc_id", "text_key").distinct()
     rows = keyed(docs)
     return rows.join(kept, same_row(rows, kept), "left_semi").select(*unpacked(docs))
 
