@@ -21,6 +21,9 @@ from escalade.llm.stored import stored
 #: Texts below this score are in none of the learned languages; a half-and-half text of two of them scores 0.3.
 LEAST_SCORE = 0.1
 
+#: What a text with words holds somewhere.
+WORD = r"[^\x20\x09-\x0D]"
+
 #: Near duplicates share four fifths of their shingles; with 36 bands such a pair is missed less than once in a million.
 ALIKE = MinHash(percent=80, bands=36)
 
@@ -36,14 +39,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents that consist of nothing else."""
     left = remove_repeated_chunks(docs)
-    return left.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    return left.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs, ALIKE).where("kept").select("doc_id", "text_key").distinct()
-    rows = keyed(docs)
-    return rows.join(kept, same_row(rows, kept), "left_semi").select(*unpacked(docs))
+    """Keep exactly one row of each group of near duplicates, and all rows without words.
+
+    It is one with the smallest doc_id; rows without a doc_id give way to any that has one.
+    """
+    places = near_duplicates(docs, ALIKE).where("group_key is not null").groupBy("group_key", "doc_id", "text_key").agg(F.count("*").alias("times"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "times"))
+    kept = stored(places.groupBy("group_key").agg(least.alias("least")).select("least.*"), "kept")
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    rows = keyed(docs.where(has_words))
+    rows = rows.join(kept, same_row(rows, kept), "left_semi")
+    if not kept.where("times > 1").isEmpty():
+        rows = rows.dropDuplicates(["doc_id", "text_key"])
+    return rows.select(*unpacked(docs)).union(docs.where(~has_words))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

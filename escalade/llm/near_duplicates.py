@@ -244,8 +244,10 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
     """Group documents whose shingle sets are alike, directly or through others.
 
     Reads ``doc_id`` and ``text`` and returns one row per row of ``docs``:
-    ``doc_id, text_key, n_shingles, component_id, kept``.  ``component_id`` is
-    the smallest doc_id of the group; the row that carries it is kept.  Texts
+    ``doc_id, text_key, n_shingles, component_id, group_key, kept``.
+    ``component_id`` is the smallest doc_id of the group; each row that carries
+    it is kept.  ``group_key`` tells groups apart even where doc_ids repeat or
+    are null, and is null for texts without words.  Texts
     that are null, empty or without words are linked with nothing and kept.
     Equal texts always share a group.  Rows without a doc_id give way to any
     that has one.  ``text_key`` is ``xxhash64(text)`` and tells apart rows that
@@ -262,5 +264,6 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
     named = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     rows = rows.join(named, "node", "left")
     group = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return rows.select("doc_id", "text_key", "n_shingles", group.alias("component_id")).withColumn(
+    return rows.select("doc_id", "text_key", "n_shingles", group.alias("component_id"),
+                       F.when(F.col("n_shingles") > 0, F.col("node")).alias("group_key")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

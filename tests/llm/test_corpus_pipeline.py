@@ -15,3 +15,13 @@ def test_documents_alike_at_four_fifths_count_as_near_duplicates(spark):
     one[25] = two[15] = two[35] = "changed"
     docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate([words(55), one, two])], SCHEMA)
     assert sorted(r.doc_id for r in keep_one_of_each_group(spark, docs, "").collect()) == [0, 2]
+
+
+def test_one_row_of_each_group_stays_among_repeated_rows(spark):
+    """A table loaded twice, groups without any doc_id, and one doc_id with two alike texts."""
+    a, b, c, d = (" ".join(words(80, name)) for name in "abcd")
+    rows = [(1, a, "en"), (2, a + " more", "en"), (3, b, "en"), (None, c, "en"), (None, c + " more", "en"), (4, d, "en"), (4, d + " more", "en"), (None, b, "en"),
+            (5, None, "en"), (6, " ", "en")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows + rows, SCHEMA), "").collect()
+    assert sorted((r.text or "").split(" ")[0] for r in kept if (r.text or "").strip()) == ["a0", "b0", "c0", "d0"]
+    assert {r.doc_id for r in kept} == {1, 3, None, 4, 5, 6} and len(kept) == 4 + 4
