@@ -29,8 +29,14 @@ ALIKE = MinHash(percent=80, bands=36)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the labels of ``docs`` teach."""
-    found = identify(docs, learn_filters(docs))
+    """Drop documents without letters and those in no language that the labels of ``docs`` teach.
+
+    Where the labels teach none, as in a corpus without labels, all documents with letters stay.
+    """
+    filters = learn_filters(docs)
+    if not filters.table.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, filters)
     found = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SCORE)).select("doc_id", "text_key").distinct()
     rows = keyed(docs)
     return rows.join(found, same_row(rows, found), "left_anti").select(*unpacked(docs))

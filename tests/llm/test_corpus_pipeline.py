@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on small rows made up for the tests."""
 
-from corpus_pipeline import keep_one_of_each_group
+from corpus_pipeline import keep_known_languages, keep_one_of_each_group
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -25,3 +25,9 @@ def test_one_row_of_each_group_stays_among_repeated_rows(spark):
     kept = keep_one_of_each_group(spark, spark.createDataFrame(rows + rows, SCHEMA), "").collect()
     assert sorted((r.text or "").split(" ")[0] for r in kept if (r.text or "").strip()) == ["a0", "b0", "c0", "d0"]
     assert {r.doc_id for r in kept} == {1, 3, None, 4, 5, 6} and len(kept) == 4 + 4
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "amber birch cedar", None), (2, "123 456", None), (3, None, None), (4, "\u00e9t\u00e9", None)]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert kept.columns == ["doc_id", "text", "lang"] and sorted(r.doc_id for r in kept.collect()) == [1, 4]
