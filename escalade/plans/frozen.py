@@ -168,7 +168,7 @@ def export_explanations(spark: SparkSession, source: str, warehouse=None,
     wh = warehouse_for(spark, warehouse)
     factors = ctx.top_factors().select("ticket_id", "top_features", "prediction_strength").checkpoint()
     write_json_lines(factors, wh.path("explanations/ticket_top_features_jsonl"))
-    write_wrapped_json(factors, wh.path("explanations/ticket_top_features_json"), generated_at)
+    write_wrapped_json(factors, wh.path("explanations/ticket_top_features.json"), generated_at)
     attribution.global_importance(all_attributions(ctx)).write.mode("overwrite").option("header", True) \
         .csv(wh.path("explanations/global_feature_importance_csv"))
-    return read_wrapped_json(spark, wh.path("explanations/ticket_top_features_json"), TICKET_FACTORS)
+    return read_wrapped_json(spark, wh.path("explanations/ticket_top_features.json"), TICKET_FACTORS)

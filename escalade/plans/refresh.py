@@ -15,14 +15,13 @@ from escalade.operators.monitoring import at_risk_tickets, risk_worklist
 from escalade.plans import etl, store, training
 from escalade.plans.common import Tables, warehouse_for
 from escalade.plans.frozen import ticket_facts
-from escalade.sources.sinks import write_json_lines, write_wrapped_json
+from escalade.sources.sinks import write_json_lines
 
 LOADERS = {"logistic_regression": LogisticRegressionModel, "xgboost": GBTClassificationModel,
            "random_forest": RandomForestClassificationModel}
 
 
 def explain_test_tickets(spark: SparkSession, source: str, warehouse=None,
-                         generated_at: dt.datetime = dt.datetime(2025, 1, 1),
                          inputs: training.TrainingContext | None = None) -> DataFrame:
     """Reload the best trained model, attribute its test-row log-odds, write per-ticket and global factors.
 
@@ -56,7 +55,6 @@ def explain_test_tickets(spark: SparkSession, source: str, warehouse=None,
     factors = attr.top_factors(long, ctx.raw.where(F.col("split") == "test"), features=names)
     factors = factors.checkpoint()
     write_json_lines(factors, wh.path("explanations/best_model_factors_jsonl"))
-    write_wrapped_json(factors, wh.path("explanations/best_model_factors_json"), generated_at)
     attr.global_importance(long, names).write.mode("overwrite").option("header", True) \
         .csv(wh.path("explanations/best_model_importance_csv"))
     return factors
@@ -122,15 +120,15 @@ def nightly_refresh(spark: SparkSession, source: str, warehouse=None,
     """Run the batch chain: clean, build features and store, train, explain, score, publish the worklist.
 
     Every stage publishes its tables to one warehouse; returns the published
-    worklist of the best model's scores.  ``run_time`` dates the audit rows,
-    the stored ticket ages and the explanation files.
+    worklist of the best model's scores.  ``run_time`` dates the audit rows and
+    the stored ticket ages.
     """
     wh = warehouse_for(spark, warehouse)
     etl.run_ticket_etl(spark, source, run_time, warehouse=wh)
     rows = store.build_feature_store(spark, source, warehouse=wh, generated_at=run_time, as_of=run_time)
     ctx = training.TrainingContext(spark, source, rows)
     training.train_compare_models(spark, source, warehouse=wh, inputs=ctx)
-    explain_test_tickets(spark, source, warehouse=wh, generated_at=run_time, inputs=ctx)
+    explain_test_tickets(spark, source, warehouse=wh, inputs=ctx)
     best = wh.read("best_model").first()["model_name"]
     model = LOADERS[best].load(wh.path(f"models/{best}"))
     probs = training.tr.test_probabilities(model, ctx.matrix, best == "logistic_regression")

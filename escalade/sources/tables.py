@@ -43,18 +43,18 @@ def read_raw(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, source, n) for n in names]
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path or a pattern like ``folder/*.parquet`` matches anything, in any store that Spark reads."""
-    fs, where = _file_system(spark, path)
+    fs, where = file_system(spark, path)
     return len(fs.globStatus(where) or []) > 0
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, in any store that Spark reads."""
-    fs, where = _file_system(spark, path)
+    fs, where = file_system(spark, path)
     return fs.exists(where) and fs.getFileStatus(where).isDirectory()
