@@ -118,7 +118,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, how:
     rng = np.random.default_rng(how.seed)
     frames = [np.linalg.qr(rng.standard_normal((first["n"], min(how.dimensions, first["n"]))))[0] for _ in range(how.curves)]
     shifts = rng.uniform(0, 1, (how.curves, how.dimensions))
-    ranges = max(how.least_ranges, -(-rows.count() // how.range_rows))
+    count = rows.count()
+    # Ranges hold more than k vectors each, so that a query in a small table sees enough of them.
+    ranges = max(min(how.least_ranges, count // (k + 1)), -(-count // how.range_rows))
     reach = -(-int(1000 * how.window * ranges) // 2000)
 
     def keys(unit: np.ndarray, curve: int) -> np.ndarray:
@@ -135,9 +137,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, how:
                 for curve in range(how.curves):
                     yield pd.DataFrame({"curve": curve, "key": keys(unit, curve)})
 
-    cuts = rows.select("vector").mapInPandas(ordered, "curve int, key long").groupBy("curve").agg(
-        F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 20 * ranges).alias("cuts"))
-    cuts = {r["curve"]: np.array(r["cuts"]) for r in cuts.collect()}  # as many numbers as there are ranges
+    cuts = {curve: np.zeros(0, np.int64) for curve in range(how.curves)}
+    if ranges > 1:
+        found = rows.select("vector").mapInPandas(ordered, "curve int, key long").groupBy("curve").agg(
+            F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 20 * ranges).alias("cuts"))
+        cuts = {r["curve"]: np.array(r["cuts"]) for r in found.collect()}  # as many numbers as there are ranges
 
     def placed(around: int):
         def run(frames_):
