@@ -19,7 +19,9 @@ from escalade.llm.line_chunks import remove_repeated_chunks
 from escalade.llm.mixing import mix_sources
 from escalade.llm.near_duplicates import near_duplicates
 from escalade.llm.packing import pack_documents
+from escalade.llm.personal_data import KINDS, find_personal_data
 from escalade.llm.secret_scan import KNOWN, find_secrets
+from escalade.llm.token_alignment import align_tokenizers
 from escalade.llm.token_files import read_token_files, write_token_files
 from escalade.session import run_folder
 
@@ -33,6 +35,15 @@ def byte_bpe(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_bpe(folder: str | None = None) -> str:
+    """Path of the sentencepiece model in the tokenizer folder, by default ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def _places(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["stop"].cast("string"))), ",")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly the same five-word shingles, and the one of each group that stays."""
     return near_duplicates(_documents(spark, folder)).select("doc_id", "n_shingles", "component_id", "kept")
@@ -41,13 +52,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of each document: counts of the known kinds, a digest of their places, and all places."""
     found = find_secrets(_documents(spark, folder))
-
-    def places(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["stop"].cast("string"))), ",")
-
     known = F.filter("secrets", lambda x: x["rank"] < len(KNOWN))
     counts = [F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind, *_ in KNOWN]
-    return found.select("doc_id", *counts, F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_places(known), 256).alias("base_sha256"), _places(F.col("secrets")).alias("spans"))
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +101,17 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the multi-line passages that an earlier document holds."""
     return remove_repeated_chunks(_documents(spark, folder)).select("doc_id", "text", "removed_lines")
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: counts of the plain kinds, a digest of their places, and all places."""
+    found = find_personal_data(_documents(spark, folder))
+    plain = KINDS[:4]
+    counts = [F.size(F.filter("items", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in plain]
+    known = F.filter("items", lambda x: x["kind"].isin(*plain))
+    return found.select("doc_id", *counts, F.sha2(_places(known), 256).alias("base_sha256"), _places(F.col("items")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how common its links are in all documents."""
+    return align_tokenizers(_documents(spark, folder), byte_bpe(), piece_bpe()).documents
