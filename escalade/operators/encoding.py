@@ -49,13 +49,13 @@ def ordered_split(df: DataFrame, order: str = "ticket_id", test_size: float = 0.
     return df.withColumn("split", label)
 
 
-def fixed_encoding(df: DataFrame) -> DataFrame:
-    """The twelve numeric model inputs without fitting: null numerics are 0, regions are exact indicators."""
+def fixed_encoding(df: DataFrame, keys: tuple[str, ...] = ("ticket_id",)) -> DataFrame:
+    """``keys`` and the twelve numeric model inputs without fitting: null numerics are 0, regions are exact indicators."""
     base = df.select(
-        "ticket_id",
+        *keys,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in RAW_NUMERIC],
         *[F.col("region").eqNullSafe(r).cast("double").alias(f"region_{r}") for r in REGIONS])
-    return derived_features(base).select("ticket_id", *MODEL_FEATURES)
+    return derived_features(base).select(*keys, *MODEL_FEATURES)
 
 
 def with_derived(df: DataFrame) -> DataFrame:

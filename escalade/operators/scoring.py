@@ -3,9 +3,8 @@
 ``score_models`` holds each model's kind and weights (linear models: an
 intercept and one weight per input; tree ensembles: an intercept), and
 ``tree_nodes`` holds the ensembles' nodes.  Both are small, fixed tables;
-they are read once on the driver (with a size check) and compiled into
-column expressions - nested ``CASE WHEN`` for trees - so scoring runs inside
-whole-stage code generation with no Python.
+they are read once on the driver, with a size check, and sent to the tasks
+that score.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,41 +44,31 @@ class FrozenModel:
     weights: dict[str, float] = field(default_factory=dict)
     trees: dict[int, dict[int, Node]] = field(default_factory=dict)
 
-    # -- expressions -------------------------------------------------------
-    def _tree_expr(self, nodes: dict[int, Node], node_id: int = 0) -> Column:
-        # A missing node is a zero leaf; a null threshold never goes left.
-        n = nodes.get(node_id)
-        if n is None:
-            return F.lit(0.0)
-        if n.feature is None or n.left is None or n.right is None:
-            return F.lit(float(n.leaf_value or 0.0))
-        thr = F.lit(float(n.threshold) if n.threshold is not None else None).cast("double")
-        return F.when(F.col(n.feature) <= thr, self._tree_expr(nodes, n.left)) \
-            .otherwise(self._tree_expr(nodes, n.right))
-
-    def raw_output(self) -> Column:
-        """Tree output before the link: sum of leaves (boosted) or their mean (forest), intercept excluded."""
-        total = F.lit(0.0)
-        for tid in sorted(self.trees):
-            total = total + self._tree_expr(self.trees[tid])
-        if self.kind == "forest" and self.trees:
-            total = total / F.lit(float(len(self.trees)))
-        return total
-
-    def margin(self) -> Column:
-        """Log-odds (linear, boosted) or the forest's probability before the intercept shift."""
+    def inputs(self) -> list[str]:
+        """Names of the inputs that the model looks at."""
+        split = {n.feature for nodes in self.trees.values() for n in nodes.values() if n.feature is not None}
+        return sorted(split | set(self.weights))
+
+    def score(self) -> Column:
+        """Probability of class 1.
+
+        A linear model is a plain expression.  Trees are walked with NumPy for
+        a whole Arrow batch at once: as expressions they outgrow what the JVM compiles.
+        """
         if self.kind == "linear":
             z = F.lit(self.intercept)
             for f, w in self.weights.items():
                 z = z + F.lit(w) * F.col(f)
-            return z
-        return F.lit(self.intercept) + self.raw_output()
+            return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+        names, model = self.inputs(), self
 
-    def score(self) -> Column:
-        """Probability of class 1."""
-        if self.kind in ("linear", "boosted"):
-            return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
-        return self.margin()
+        @F.pandas_udf("double")
+        def walk(*columns: pd.Series) -> pd.Series:
+            return pd.Series(predict_numpy(model, np.column_stack([c.to_numpy(float) for c in columns]), names))
+
+        if not names:  # leaves only
+            return F.lit(float(predict_numpy(model, np.zeros((1, 0)), names)[0]))
+        return walk(*[F.col(c).cast("double") for c in names])
 
 
 def _tree_arrays(model: FrozenModel, index: dict[str, int]):

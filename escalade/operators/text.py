@@ -53,11 +53,17 @@ def ticket_documents(events: DataFrame, block: int = EVENT_BLOCK) -> DataFrame:
         _ordered_join(F.collect_list(F.struct("event_id", "text"))).alias("document"))
 
 
-def _lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column, Column]:
-    """Polarity, intensity and negation lookups built from a lexicon of checked size."""
+def _lexicon_rows(lexicon: DataFrame) -> list:
+    """The words of a lexicon of checked size."""
     rows = lexicon.select("word", "polarity", "intensity", "is_negation").limit(MAX_LEXICON_WORDS + 1).collect()
     if len(rows) > MAX_LEXICON_WORDS:
         raise ValueError(f"lexicon larger than {MAX_LEXICON_WORDS} words")
+    return rows
+
+
+def _lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column, Column]:
+    """Polarity, intensity and negation lookups built from a lexicon of checked size."""
+    rows = _lexicon_rows(lexicon)
 
     def build(pairs, value_type):
         if not pairs:
@@ -76,6 +82,16 @@ def _last2(arr: Column) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - 1, F.lit(1)), 2)
 
 
+def without_neutral_words(text: Column, lexicon: DataFrame) -> Column:
+    """A shorter text with the same sentiment: words outside the lexicon become ``x``, three and more in a row two.
+
+    Sentiment looks back at most two words, so longer runs of other words don't matter.
+    """
+    known = F.array(*[F.lit(r.word.lower()) for r in _lexicon_rows(lexicon)]).cast("array<string>")
+    words = F.transform(F.regexp_extract_all(text, F.lit("[a-z]+"), 0), lambda w: F.when(F.array_contains(known, w), w).otherwise("x"))
+    return F.regexp_replace(F.array_join(words, " "), r"\bx( x){2,}\b", "x x")
+
+
 def _preceding_tokens(part: list[str], order: str, tail: str) -> Column:
     """Last two tokens of the two previous token-bearing rows of a window partition."""
     w = Window.partitionBy(*part).orderBy(order).rowsBetween(-2, -1)
@@ -90,21 +106,30 @@ def ticket_sentiment(events: DataFrame, lexicon: DataFrame, block: int = EVENT_B
     before it (or before its intensifier) is a negation; each value is
     clipped to [-1, 1] and the ticket's score is their mean (0 with none).
     """
+    return sentiment_of_texts(event_texts(events), lexicon, block=block)
+
+
+def sentiment_of_texts(texts: DataFrame, lexicon: DataFrame, keys: tuple[str, ...] = ("ticket_id",),
+                       block: int = EVENT_BLOCK) -> DataFrame:
+    """``sentiment`` of the document that the texts of each ``keys`` form in ``event_id`` order.
+
+    Reads ``keys``, ``event_id`` and the normalised ``text``.
+    """
     pol, inten, neg = _lexicon_maps(lexicon)
-    texts = (event_texts(events)
+    texts = (texts
              .withColumn("blk", F.floor(F.col("event_id") / block))
              .withColumn("toks", F.regexp_extract_all("text", F.lit("[a-z]+"), 0)))
     has_tok = texts.where(F.size("toks") > 0).withColumn("tail", _last2(F.col("toks")))
     # Level 1: context from earlier events of the same ticket within the block.
-    local = has_tok.withColumn("local_ctx", _preceding_tokens(["ticket_id", "blk"], "event_id", "tail"))
+    local = has_tok.withColumn("local_ctx", _preceding_tokens([*keys, "blk"], "event_id", "tail"))
     # Level 2: each block's last two tokens, carried across the ticket's blocks.
-    block_end = (local.groupBy("ticket_id", "blk")
+    block_end = (local.groupBy(*keys, "blk")
                  .agg(F.max_by(_last2(F.concat("local_ctx", "tail")), F.col("event_id")).alias("tail")))
-    carried = block_end.withColumn("block_ctx", _preceding_tokens(["ticket_id"], "blk", "tail")) \
-        .select("ticket_id", "blk", "block_ctx")
-    ctx = local.join(carried, ["ticket_id", "blk"], "left").withColumn(
+    carried = block_end.withColumn("block_ctx", _preceding_tokens([*keys], "blk", "tail")) \
+        .select(*keys, "blk", "block_ctx")
+    ctx = local.join(carried, [*keys, "blk"], "left").withColumn(
         "ctx", _last2(F.concat(F.coalesce("block_ctx", F.array().cast("array<string>")), "local_ctx")))
-    ctx = ctx.select("ticket_id", F.size("ctx").alias("start"), F.concat("ctx", "toks").alias("seq"))
+    ctx = ctx.select(*keys, F.size("ctx").alias("start"), F.concat("ctx", "toks").alias("seq"))
     seq = F.col("seq")
 
     def value(i):
@@ -120,12 +145,12 @@ def ticket_sentiment(events: DataFrame, lexicon: DataFrame, block: int = EVENT_B
 
     idx = F.sequence(F.col("start"), F.size(seq) - 1)
     vals = F.filter(F.transform(idx, value), lambda v: v.isNotNull())
-    per_event = ctx.select("ticket_id", F.aggregate(vals, F.lit(0.0), lambda a, v: a + v).alias("s"),
+    per_event = ctx.select(*keys, F.aggregate(vals, F.lit(0.0), lambda a, v: a + v).alias("s"),
                            F.size(vals).alias("n"))
     # Every ticket with a document gets a row, also when no event has tokens.
     per_event = per_event.unionByName(
-        texts.select("ticket_id", F.lit(0.0).alias("s"), F.lit(0).alias("n")))
-    return per_event.groupBy("ticket_id").agg(
+        texts.select(*keys, F.lit(0.0).alias("s"), F.lit(0).alias("n")))
+    return per_event.groupBy(*keys).agg(
         F.when(F.sum("n") > 0, F.sum("s") / F.sum("n")).otherwise(F.lit(0.0)).alias("sentiment"))
 
 

@@ -80,7 +80,7 @@ class FrozenContext:
 
     def scored_tickets(self, model_name: str = SCORING_MODEL) -> DataFrame:
         """Scores of one model with the raw ticket facts (status, priority, creation, agent)."""
-        return self.scores.where(F.col("model_name") == model_name).select("ticket_id", "risk_score") \
+        return self.encoded.select("ticket_id", self.models[model_name].score().alias("risk_score")) \
             .join(ticket_facts(self.tables.tickets), "ticket_id", "left")
 
 
@@ -150,7 +150,7 @@ def top_factors(spark: SparkSession, source: str, model_name: str = SCORING_MODE
 def attach_explanations(spark: SparkSession, source: str) -> DataFrame:
     """Every scored ticket with its first three stored factors (empty when none)."""
     ctx = FrozenContext(spark, source)
-    scored = ctx.scores.where(F.col("model_name") == SCORING_MODEL).select("ticket_id", "risk_score")
+    scored = ctx.encoded.select("ticket_id", ctx.models[SCORING_MODEL].score().alias("risk_score"))
     return attribution.attach_explanations(scored, ctx.top_factors())
 
 
