@@ -21,6 +21,7 @@ TEMPLATES = {
     "technical": 'Indicators: {summary}. Interaction: "{snippet}". Give a short technical risk analysis.',
     "business": 'Customer ticket {id}: {summary}. Text: "{snippet}". Explain the business impact of escalation.',
 }
+INSUFFICIENT = "Insufficient data to generate explanation."
 RULE_TYPICAL = "This ticket shows typical patterns with no strong escalation indicators."
 RULE_RISK = "This ticket contains factors that may increase escalation risk: "
 RULE_MONITOR = "Based on the available data, this ticket requires further monitoring for potential escalation."
@@ -84,54 +85,49 @@ def build_prompts(summaries: DataFrame, texts: DataFrame, style: str = "default"
     return df.select("ticket_id", F.lit(used).alias("style"), prompt.alias("prompt"))
 
 
-def offline_generator(prompts: list[str]) -> list[str]:
-    """A deterministic stand-in for a language model: restates the prompt's indicators.
+def template_narrative(summary: Column) -> Column:
+    """A deterministic stand-in for a language model: restates the indicators, as loosely as a model may answer."""
+    return F.concat(F.lit("the text says this ticket may escalate because "), F.lower(summary), F.lit(". follow up   with the customer soon"))
 
-    It needs no model files, so the narrative job runs anywhere; pass a real
-    generator to ``generate_narratives`` for model-written text.
+
+def _answers(generator: Callable[[list[str]], list[str]], prompts: list[str]) -> list[str | None]:
+    """One answer for each prompt, in order; None where the generator has none.
+
+    A batch that fails or gives the wrong number of answers is asked again prompt by prompt.
     """
-    out = []
-    for p in prompts:
-        summary = p.split(": ", 1)[1].split('. Text:', 1)[0] if ": " in p else p
-        out.append(f"the text says this ticket may escalate because {summary.lower()}. "
-                   f"follow up   with the customer soon")
-    return out
+    try:
+        found = list(generator(prompts))
+    except Exception:
+        found = []
+    if len(found) == len(prompts):
+        return [x if isinstance(x, str) else None for x in found]
+    return [None] if len(prompts) == 1 else [x for p in prompts for x in _answers(generator, [p])]
 
 
-def generate_narratives(prompts: DataFrame, summaries: DataFrame,
-                        generator: Callable[[list[str]], list[str]] | None = offline_generator,
+def generate_narratives(prompts: DataFrame, summaries: DataFrame, generator: Callable[[list[str]], list[str]] | str | None = "template",
                         batch_size: int = 64) -> DataFrame:
-    """Generate one narrative per ticket prompt, tidy it, and fall back to rules on failure.
+    """One tidied narrative per ticket prompt: ``ticket_id, narrative, method``.
 
-    Distinct prompts are generated once (the memo), in Arrow batches inside
-    ``mapInPandas``; a failed batch is retried prompt by prompt, and a prompt
-    that still fails (or an empty answer) takes the rule-based sentence.
+    ``generator`` is a function from prompts to texts, ``"template"`` for the
+    built-in stand-in, or None for rules alone.  Distinct prompts are asked
+    once, in Arrow batches.  A prompt without a usable answer takes the
+    rule-based sentence.  A ticket without factors gets no explanation but is
+    told so; its method is ``none``.
     """
-    rules = summaries.select("ticket_id", rule_narrative(F.col("feature_summary")).alias("rule"))
-    if generator is None:
-        return rules.select("ticket_id", F.col("rule").alias("narrative"), F.lit("rule").alias("method"))
-    gen = generator
-
-    def run(batches):
-        for pdf in batches:
-            texts = pdf["prompt"].tolist()
-            results: list[str | None] = []
-            for i in range(0, len(texts), batch_size):
-                chunk = texts[i:i + batch_size]
-                try:
-                    results += list(gen(chunk))
-                except Exception:
-                    for t in chunk:
-                        try:
-                            results.append(gen([t])[0])
-                        except Exception:
-                            results.append(None)
-            yield pd.DataFrame({"prompt": texts, "generated": results})
-
-    distinct = prompts.select("prompt").distinct()
-    generated = distinct.mapInPandas(run, "prompt string, generated string")
+    facts = summaries.select("ticket_id", F.col("feature_summary").alias("_summary"), rule_narrative(F.col("feature_summary")).alias("rule"))
+    joined = prompts.join(facts, "ticket_id", "left")
+    if callable(generator):
+        def run(batches):
+            for pdf in batches:
+                texts = pdf["prompt"].tolist()
+                found = [x for i in range(0, len(texts), batch_size) for x in _answers(generator, texts[i:i + batch_size])]
+                yield pd.DataFrame({"prompt": texts, "generated": found})
+
+        joined = joined.join(prompts.select("prompt").distinct().mapInPandas(run, "prompt string, generated string"), "prompt", "left")
+    else:
+        joined = joined.withColumn("generated", template_narrative(F.col("_summary")) if generator else F.lit(None).cast("string"))
     tidy = tidy_narrative(F.col("generated"))
-    joined = prompts.join(generated, "prompt", "left").join(rules, "ticket_id", "left")
     ok = F.col("generated").isNotNull() & (tidy != "")
-    return joined.select("ticket_id", F.when(ok, tidy).otherwise(F.col("rule")).alias("narrative"),
-                         F.when(ok, "generated").otherwise("rule").alias("method"))
+    nothing = F.coalesce(F.col("_summary") == NO_FACTORS, F.lit(True))
+    return joined.select("ticket_id", F.when(nothing, INSUFFICIENT).when(ok, tidy).otherwise(F.col("rule")).alias("narrative"),
+                         F.when(nothing, "none").when(ok, "generated").otherwise("rule").alias("method"))

@@ -50,10 +50,10 @@ def build_prompts(spark: SparkSession, source: str, style: str = "default") -> D
 
 
 def generate_ticket_narratives(spark: SparkSession, source: str, style: str = "default",
-                               generator=nar.offline_generator) -> DataFrame:
+                               generator="template") -> DataFrame:
     """Generated, tidied narrative per test ticket, with rules where generation fails.
 
-    The default generator is an offline stand-in; pass a model-backed one
+    The default is an offline stand-in; pass a model-backed one
     (a function from a list of prompts to a list of texts) for real text.
     """
     prompts, summaries = _prompts(FrozenContext(spark, source), style)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from escalade.operators import attribution as attr
 from escalade.operators.encoding import Encoding, with_derived
-from escalade.operators.features import DEFAULT_AS_OF
+from escalade.operators.features import DEFAULT_AS_OF, features_core
 from escalade.operators.monitoring import at_risk_tickets, risk_worklist
+from escalade.operators.text import ticket_sentiment
 from escalade.plans import etl, store, training
 from escalade.plans.common import Tables, warehouse_for
 from escalade.plans.frozen import ticket_facts
@@ -28,16 +30,19 @@ def explain_test_tickets(spark: SparkSession, source: str, warehouse=None,
     Tree models are read back into path tables and attributed exactly; the
     logistic model is attributed against the training-row mean.  Returns
     the per-ticket top factors with the values that the training set holds,
-    region indicators being traced back to ``region``.
+    region indicators being traced back to ``region``.  Inputs are encoded as
+    they were when the model was trained, whatever tickets came since.
     """
     wh = warehouse_for(spark, warehouse)
-    ctx = inputs or training.TrainingContext(spark, source)
     if not wh.exists("best_model"):
-        training.train_compare_models(spark, source, wh, ctx)
+        inputs = inputs or training.TrainingContext(spark, source)
+        training.train_compare_models(spark, source, wh, inputs)
+    raw = inputs.raw if inputs else with_derived(store.split_training_set(spark, source))
     best = wh.read("best_model").first()["model_name"]
     model = LOADERS[best].load(wh.path(f"models/{best}"))
-    names = ctx.names
-    vec = ctx.matrix.select("ticket_id", "split",
+    encoding = Encoding.load(wh, f"models/{best}")
+    names = encoding.names()
+    vec = encoding.apply(raw, "ticket_id", "split").checkpoint().select("ticket_id", "split",
                             *[F.col("features")[i].alias(f"f{i}") for i in range(len(names))])
     cols = [f"f{i}" for i in range(len(names))]
     test = vec.where(F.col("split") == "test")
@@ -52,7 +57,7 @@ def explain_test_tickets(spark: SparkSession, source: str, warehouse=None,
     # may differ only in case; the readable names are put back at the end.
     rename = F.create_map(*[x for c, n in zip(cols, names) for x in (F.lit(c), F.lit(n))])
     long = long.withColumn("feature", F.element_at(rename, F.col("feature"))).checkpoint()
-    factors = attr.top_factors(long, ctx.raw.where(F.col("split") == "test"), features=names)
+    factors = attr.top_factors(long, raw.where(F.col("split") == "test"), features=names)
     factors = factors.checkpoint()
     write_json_lines(factors, wh.path("explanations/best_model_factors_jsonl"))
     attr.global_importance(long, names).write.mode("overwrite").option("header", True) \
@@ -60,22 +65,33 @@ def explain_test_tickets(spark: SparkSession, source: str, warehouse=None,
     return factors
 
 
-def score_with_saved_model(spark: SparkSession, source: str, warehouse=None,
-                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Escalation probability of every ticket in ``source`` under the best saved model.
+def score_with_saved_models(spark: SparkSession, source: str, warehouse=None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Escalation probability of every ticket in ``source``, also those without text, under each saved model.
 
-    The model's own encoding is read back with it, so nothing is fitted on the
+    Each model's own encoding is read back with it, so nothing is fitted on the
     tickets that are scored.  A warehouse without models gets them first, from
     the tickets in ``source``.
     """
-    wh = warehouse_for(spark, warehouse)
+    wh, t = warehouse_for(spark, warehouse), Tables(spark, source)
     if not wh.exists("best_model"):
         training.train_compare_models(spark, source, wh)
-    best = wh.read("best_model").first()["model_name"]
-    model = LOADERS[best].load(wh.path(f"models/{best}"))
-    rows = with_derived(store.training_set(spark, source, as_of))
-    inputs = Encoding.load(wh, f"models/{best}").apply(rows, "ticket_id", "escalated_flag")
-    return training.tr.test_probabilities(model, inputs, best == "logistic_regression").select("ticket_id", "probability")
+    core = features_core(t.tickets, t.ticket_events, t.customers, t.agents, as_of=as_of)
+    rows = with_derived(core.join(ticket_sentiment(t.ticket_events, t.lexicon), "ticket_id", "left")
+                        .withColumn("escalated_flag", F.lit(None).cast("int"))).checkpoint()
+    scored = []
+    for name in (n for n in training.tr.MODEL_ORDER if wh.exists(f"models/{n}_scaling")):
+        inputs = Encoding.load(wh, f"models/{name}").apply(rows, "ticket_id", "escalated_flag")
+        found = training.tr.test_probabilities(LOADERS[name].load(wh.path(f"models/{name}")), inputs, name == "logistic_regression")
+        scored.append(found.select("ticket_id", F.lit(name).alias("model_name"), "probability"))
+    return reduce(DataFrame.unionByName, scored)
+
+
+def score_with_saved_model(spark: SparkSession, source: str, warehouse=None,
+                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Escalation probability of every ticket in ``source`` under the best saved model."""
+    wh = warehouse_for(spark, warehouse)
+    scored = score_with_saved_models(spark, source, wh, as_of)
+    return scored.where(F.col("model_name") == wh.read("best_model").first()["model_name"]).select("ticket_id", "probability")
 
 
 def mllib_trees(name: str, model, cols: list[str]):
@@ -126,8 +142,8 @@ def nightly_refresh(spark: SparkSession, source: str, warehouse=None,
     wh = warehouse_for(spark, warehouse)
     etl.run_ticket_etl(spark, source, run_time, warehouse=wh)
     rows = store.build_feature_store(spark, source, warehouse=wh, generated_at=run_time, as_of=run_time)
-    ctx = training.TrainingContext(spark, source, rows)
-    training.train_compare_models(spark, source, warehouse=wh, inputs=ctx)
+    ctx = training.TrainingContext(spark, source, store.split_training_set(spark, source, rows=rows))
+    training.train_compare_models(spark, source, warehouse=wh, inputs=ctx, when=run_time)
     explain_test_tickets(spark, source, warehouse=wh, inputs=ctx)
     best = wh.read("best_model").first()["model_name"]
     model = LOADERS[best].load(wh.path(f"models/{best}"))

@@ -74,8 +74,8 @@ def fixed_encoding(spark: SparkSession, source: str) -> DataFrame:
     return encoding.fixed_encoding(training_set(spark, source))
 
 
-def _fitted(spark, source, approximate=False, rows=None):
-    df = encoding.with_derived(split_training_set(spark, source, rows=rows))
+def _fitted(spark, source, approximate=False, split=None):
+    df = encoding.with_derived(split_training_set(spark, source) if split is None else split)
     train = df.where(F.col("split") == "train")
     return df, encoding.scaling_stats(train, approximate=approximate), train
 
@@ -100,12 +100,12 @@ def one_hot_regions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def model_inputs(spark: SparkSession, source: str,
-                 rows: DataFrame | None = None) -> tuple[DataFrame, encoding.Encoding, DataFrame]:
+                 split: DataFrame | None = None) -> tuple[DataFrame, encoding.Encoding, DataFrame]:
     """Feature matrix (checkpointed), the fitted encoding, and the values before encoding.
 
-    ``rows`` is the training set where it is stored already.
+    ``split`` is the training set with its ``split`` column where it is stored already.
     """
-    df, stats, train = _fitted(spark, source, rows=rows)
+    df, stats, train = _fitted(spark, source, split=split)
     fitted = encoding.Encoding(stats, encoding.region_categories(train))
     return fitted.apply(df, "ticket_id", "split", "escalated_flag").checkpoint(), fitted, df
 

@@ -32,4 +32,4 @@ def test_refresh_publishes_a_worklist_and_raw_explanations(spark, data_dir, tmp_
 
     # The reloaded model and encoding score the same tickets alike, without a fit.
     scores = {r.ticket_id: r.probability for r in score_with_saved_model(spark, f"{data_dir}/sf0.001", wh, when).collect()}
-    assert set(scores) == set(rows) and all(abs(scores[r.ticket_id] - r.risk_score) < 1e-9 for r in worklist)
+    assert set(scores) == set(created) and all(abs(scores[r.ticket_id] - r.risk_score) < 1e-9 for r in worklist)
