@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from escalade.llm.rows import keyed, same_row, unpacked
 from escalade.llm.stored import stored
+from escalade.operators.running import running_sums
 
 
 @dataclass(frozen=True)
@@ -110,9 +111,11 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     rows = rows.join(F.broadcast(table), rows["source"].eqNullSafe(table["source"])).drop("source")  # one row per source
     rows = rows.withColumns({"place": place, "block": F.pmod(place, F.col("blocks")).cast("int")})
     blocked = rows.groupBy("number", "block").agg(F.sum("size").alias("words"), F.first("whole").alias("whole"), F.first("rest").alias("rest"))
-    before = F.coalesce(F.sum("words").over(Window.partitionBy("number").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    blocked = stored(blocked.withColumn("left", F.greatest(F.col("rest") - before, F.lit(0))).drop("rest").withColumn(
-        "draws", F.col("whole") + (F.col("left") > 0).cast("int")), "blocks")
+    blocked = running_sums(blocked, "number", "block", ["words"])
+    blocked = blocked.withColumn("left", F.greatest(F.col("rest") - F.col("words_before"), F.lit(0))).drop("rest", "words_before")
+    blocked = blocked.withColumn("draws", F.col("whole") + (F.col("left") > 0).cast("int"))
+    # Draws of a source are numbered block by block, so its repeats of a block may go to different shards.
+    blocked = stored(running_sums(blocked, "number", "block", ["draws"]), "blocks")
 
     draws = np.zeros(len(sources), np.int64)
     for r in blocked.groupBy("number").agg(F.sum("draws").alias("n")).collect():
@@ -126,10 +129,8 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
 
     dealt = spark.range(0, shards, 64).mapInPandas(deal, "shard long, number int, first long, n long")
     dealt = dealt.select("shard", "number", F.explode(F.expr("sequence(first, first + n - 1)")).alias("draw"))
-    # Draws of a source are numbered block by block, so its repeats of a block may go to different shards.
-    order = F.sum("draws").over(Window.partitionBy("number").orderBy("block")) - F.col("draws")
-    drawn = blocked.withColumn("first", order).where("draws > 0").select(
-        "number", "block", F.posexplode(F.expr("sequence(first, first + draws - 1)")).alias("turn", "draw"))
+    drawn = blocked.where("draws > 0").select(
+        "number", "block", F.posexplode(F.expr("sequence(draws_before, draws_before + draws - 1)")).alias("turn", "draw"))
     shards_of = drawn.join(dealt, ["number", "draw"]).groupBy("number", "block").agg(
         F.array_sort(F.collect_list(F.struct("turn", "shard"))).alias("shards"))
     blocked = blocked.join(shards_of, ["number", "block"], "left").select("number", "block", "left", "shards")
@@ -141,8 +142,8 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
         x["shard"].alias("shard"), F.xxhash64("place", x["turn"]).alias("place"),
         F.when(x["turn"] < F.col("whole"), F.col("size")).otherwise(F.col("extra")).alias("words")))
     rows = rows.withColumn("copies", F.filter(used, lambda x: x["words"] > 0))
-    return rows.select("doc_id", "text_key", "size", "source_size", "target",
-                       (F.col("whole") * F.col("size") + F.col("extra")).alias("taken"), "copies")
+    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda n, x: n + x["words"])
+    return rows.select("doc_id", "text_key", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
 def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:

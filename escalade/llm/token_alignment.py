@@ -246,12 +246,15 @@ def _encode_blocks(docs: DataFrame, byte_path: str, piece_path: str) -> DataFram
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, DDL)
 
 
-def _score_block(table: pa.Table) -> pa.Table:
+def _score_block(linked: pa.Table, worth: pa.Table) -> pa.Table:
     """Add up, for each document of a block, what the pairs that it links are worth."""
-    at, bits = (table[c].combine_chunks() for c in ("at", "bits"))
-    row = np.repeat(np.arange(len(table)), np.diff(at.offsets.to_numpy()))
+    key, other = (t["a"].to_numpy().astype(np.int64) << 32 | t["b"].to_numpy() for t in (linked, worth))
+    order = np.argsort(other)
+    order = order[np.searchsorted(other[order], key)]
+    count, best = worth["documents"].to_numpy()[order], worth["is_best"].to_numpy().astype(np.int64)[order]
+    at, bits = (linked[c].combine_chunks() for c in ("at", "bits"))
+    row = np.repeat(np.arange(len(linked)), np.diff(at.offsets.to_numpy()))
     at, bits = at.flatten().to_numpy(), bits.flatten().to_numpy()
-    count, best = table["documents"].to_numpy(), table["is_best"].to_numpy().astype(np.int64)
     sums = np.zeros((2, BLOCK), np.int64)
     for low in range(0, len(at), 100_000):
         part = slice(low, low + 100_000)
@@ -261,7 +264,7 @@ def _score_block(table: pa.Table) -> pa.Table:
         for k, worth in enumerate((count, best)):
             np.add.at(sums[k], place, links * worth[row[part][entry]])
     found = np.flatnonzero(sums[0])
-    return pa.table({"block": pa.array(np.full(len(found), table["block"][0].as_py())), "place": pa.array(found, pa.int32()),
+    return pa.table({"block": pa.array(np.full(len(found), linked["block"][0].as_py())), "place": pa.array(found, pa.int32()),
                      "count_sum": sums[0][found], "n_best": sums[1][found]})
 
 
@@ -298,8 +301,10 @@ def align_tokenizers(docs: DataFrame, byte_path: str, piece_path: str) -> Alignm
     pairs = linked.groupBy("a", "b").agg(documents.alias("documents"), links.alias("links"))
     of_id = Window.partitionBy("a")  # no larger than the other vocabulary
     pairs = stored(pairs.withColumn("is_best", F.col("documents") == F.max("documents").over(of_id)), "token-pairs")
-    scored = linked.join(pairs.select("a", "b", "documents", "is_best"), ["a", "b"]).select("block", "at", "bits", "documents", "is_best")
-    scores = scored.groupBy("block").applyInArrow(_score_block, "block long, place int, count_sum long, n_best long")
+    # The bitmaps go straight to their block; only the ids meet the counts.
+    worth = linked.select("a", "b", "block").join(pairs.select("a", "b", "documents", "is_best"), ["a", "b"])
+    worth = worth.toDF("a", "b", "block", "documents", "is_best")  # columns of its own beside those of ``linked``
+    scores = linked.groupBy("block").cogroup(worth.groupBy("block")).applyInArrow(_score_block, "block long, place int, count_sum long, n_best long")
     found = rows.where("a is null").join(scores, ["block", "place"], "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
