@@ -55,7 +55,7 @@ class _Block:
         return out
 
 
-def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = 8 << 20) -> DataFrame:
+def backoff_scores(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = 6 << 20) -> DataFrame:
     """Score every word by the words before it and sum the logarithms per document.
 
     A word's score is the count of the longest n-gram up to ``order`` words
