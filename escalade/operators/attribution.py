@@ -34,7 +34,7 @@ ATTRIBUTION_SCHEMA = "ticket_id long, model_name string, feature string, shap_va
 INTEGER_FEATURES = ("num_transfers", "num_msgs_first_2h", "experience_years")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str = "ticket_id") -> DataFrame:
     """Spread rows over at least as many partitions as the cluster has cores.
 
     The Python stages here are compute-bound per row; small inputs would
@@ -42,7 +42,7 @@ def spread(df: DataFrame) -> DataFrame:
     larger partition count.
     """
     n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(n, "ticket_id")
+    return df.repartition(n, key)
 
 
 # -- trees -------------------------------------------------------------------
@@ -147,6 +147,42 @@ def linear_attributions(encoded: DataFrame, background: DataFrame, model: Frozen
     return encoded.select("ticket_id", F.lit(model.name).alias("model_name"), F.inline(pairs))
 
 
+def explain_by_named_model(rows: DataFrame, models: dict[str, FrozenModel], means: dict[str, float], n: int = 3,
+                           key: str = "request_id", features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """The ``n`` inputs that moved each row's score most, under the model that its ``model_name`` names.
+
+    Trees get their path-dependent Shapley values, linear models the weighted
+    distance from ``means``.  Returns ``key, rank, model_name, feature,
+    feature_value, shap_value, contribution``, largest magnitude first, ties
+    to the later input.  Values depend on the inputs and the model alone.
+    """
+    feats = list(features)
+    paths = {name: leaf_paths(m, feats) for name, m in models.items() if m.trees}
+    weights = {name: np.array([m.weights.get(f, 0.0) for f in feats]) for name, m in models.items()}
+    center = np.array([means.get(f) or 0.0 for f in feats])
+
+    def run(batches):
+        for pdf in batches:
+            for name, mine in pdf.groupby("model_name"):
+                x = mine[feats].to_numpy(dtype=float)
+                phi = tree_shap_batch(x, paths[name])[0] if name in paths else weights[name] * (x - center)
+                # A stable sort of the reversed inputs leaves the later one first where magnitudes are equal.
+                top = len(feats) - 1 - np.argsort(-np.abs(phi[:, ::-1]), axis=1, kind="stable")[:, :n]
+                shap = np.take_along_axis(phi, top, axis=1).ravel()
+                yield pd.DataFrame({
+                    key: np.repeat(mine[key].to_numpy(), top.shape[1]),
+                    "rank": np.tile(np.arange(1, top.shape[1] + 1, dtype=np.int32), len(mine)),
+                    "model_name": name,
+                    "feature": np.array(feats, dtype=object)[top.ravel()],
+                    "feature_value": np.take_along_axis(x, top, axis=1).ravel(),
+                    "shap_value": shap,
+                    "contribution": np.where(shap > 0, "increases", "decreases"),
+                })
+
+    schema = f"{key} long, rank int, model_name string, feature string, feature_value double, shap_value double, contribution string"
+    return spread(rows.select(key, "model_name", *feats), key).mapInPandas(run, schema)
+
+
 # -- model-agnostic -------------------------------------------------------------
 def shapley_weights(d: int) -> list[float]:
     """w(s) = s! (d - s - 1)! / d! for coalition sizes s = 0 .. d - 1."""

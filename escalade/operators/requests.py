@@ -80,40 +80,26 @@ def _number(v: Column, name: str) -> Column:
     return F.coalesce(value, F.lit(0.0))
 
 
-def align_features(validated: DataFrame) -> DataFrame:
-    """The twelve model inputs of each ``ok`` request, numeric features coerced and derived ones recomputed."""
+def _with_inputs(validated: DataFrame) -> DataFrame:
+    """Add the twelve model inputs of each request, numeric features coerced and derived ones recomputed."""
     v = F.col("v")
     region = F.when(_type(_field(v, "$.features.region")) == "STRING",
                     F.try_variant_get(v, "$.features.region", "string"))
-    base = validated.where(F.col("status") == "ok").select(
-        "request_id", "ticket_id", *[_number(v, c).alias(c) for c in RAW_NUMERIC],
-        *[F.coalesce(region == r, F.lit(False)).cast("double").alias(f"region_{r}") for r in REGIONS])
-    return derived_features(base).select("request_id", "ticket_id", *MODEL_FEATURES)
+    return derived_features(validated.select(
+        "*", *[_number(v, c).alias(c) for c in RAW_NUMERIC],
+        *[F.coalesce(region == r, F.lit(False)).cast("double").alias(f"region_{r}") for r in REGIONS]))
 
 
-def score_requests(validated: DataFrame, models: dict[str, FrozenModel]) -> DataFrame:
-    """Score of each ``ok`` request under its model; other requests carry their error."""
-    aligned = align_features(validated).drop("ticket_id")
-    joined = validated.join(aligned, "request_id", "left")
-    ok = F.col("status") == "ok"
-    score = score_named(joined, models)
-    return joined.select("request_id", "ticket_id", "received_at",
-                         F.when(ok, F.col("model_name")).alias("model_used"),
-                         F.when(ok, score).alias("risk_score"),
-                         F.when(~ok, F.col("status")).alias("error"))
+def align_features(validated: DataFrame, keep: Iterable[str] = ("request_id", "ticket_id")) -> DataFrame:
+    """The columns ``keep`` and the twelve model inputs of each ``ok`` request."""
+    return _with_inputs(validated.where(F.col("status") == "ok")).select(*keep, *MODEL_FEATURES)
 
 
-def score_requests_inline(validated: DataFrame, models: dict[str, FrozenModel]) -> DataFrame:
-    """As ``score_requests`` but without a join, for streams: aligned inputs are computed in place."""
-    v = F.col("v")
-    region = F.when(_type(_field(v, "$.features.region")) == "STRING",
-                    F.try_variant_get(v, "$.features.region", "string"))
-    with_inputs = validated.select(
-        "*", *[_number(v, c).alias(c) for c in RAW_NUMERIC],
-        *[F.coalesce(region == r, F.lit(False)).cast("double").alias(f"region_{r}") for r in REGIONS])
-    with_inputs = derived_features(with_inputs)
+def score_requests(validated: DataFrame, models: dict[str, FrozenModel]) -> DataFrame:
+    """Score of each ``ok`` request under its model; other requests carry their error.  Serves tables and streams."""
+    rows = _with_inputs(validated)
     ok = F.col("status") == "ok"
-    return with_inputs.select("request_id", "ticket_id", "received_at",
-                              F.when(ok, F.col("model_name")).alias("model_used"),
-                              F.when(ok, score_named(with_inputs, models)).alias("risk_score"),
-                              F.when(~ok, F.col("status")).alias("error"))
+    return rows.select("request_id", "ticket_id", "received_at",
+                       F.when(ok, F.col("model_name")).alias("model_used"),
+                       F.when(ok, score_named(rows, models)).alias("risk_score"),
+                       F.when(~ok, F.col("status")).alias("error"))

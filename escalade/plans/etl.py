@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escalade.operators import cleaning, quality
+from escalade.operators import cleaning, quality, rejects
 from escalade.plans.common import Tables, warehouse_for
 
 RAW_TABLES = ("agents", "customers", "tickets", "ticket_events")
@@ -64,6 +64,21 @@ def run_ticket_etl(spark: SparkSession, source: str, run_time: dt.datetime | Non
     return log
 
 
+def quarantine_rejected_rows(spark: SparkSession, source: str, warehouse=None) -> DataFrame:
+    """Store the raw rows that cleaning drops as ``*_rejected`` tables, and list the values at fault.
+
+    The stored rows keep all their columns as they came, so that they can be mended and loaded again.
+    """
+    wh = warehouse_for(spark, warehouse)
+    t = Tables(spark, source)
+    out = None
+    for name, usable in rejects.usable_values().items():
+        stored = wh.replace(f"{name}_rejected", rejects.rejected_rows(getattr(t, name), usable))
+        faults = rejects.list_faults(stored, name, PRIMARY_KEYS[name], usable)
+        out = faults if out is None else out.union(faults)
+    return out
+
+
 def key_violations(spark: SparkSession, source: str) -> DataFrame:
     """Null or repeated primary keys and orphan foreign keys across the four raw tables."""
     t = Tables(spark, source)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from escalade.operators import requests as req
+from escalade.operators.attribution import explain_by_named_model
+from escalade.operators.encoding import MODEL_FEATURES
 from escalade.operators.scoring import load_models
 from escalade.plans.common import Tables, warehouse_for
+from escalade.plans.frozen import FrozenContext
 
 
 def _validated(spark, source):
@@ -30,3 +34,14 @@ def score_requests_batch(spark: SparkSession, source: str, warehouse=None) -> Da
     validated, models = _validated(spark, source)
     out = req.score_requests(validated, models).drop("received_at")
     return warehouse_for(spark, warehouse).replace("scored_requests", out, sort_by="request_id")
+
+
+def explain_requests(spark: SparkSession, source: str, factors: int = 3) -> DataFrame:
+    """What moved the score of each valid request most: the features it sent, under the model it named.
+
+    Works for tickets that are not stored, and for requests whose features differ from the stored ticket's.
+    """
+    validated, models = _validated(spark, source)
+    rows = req.align_features(validated, keep=("request_id", "model_name"))
+    means = FrozenContext(spark, source).train_rows().agg(*[F.avg(f).alias(f) for f in MODEL_FEATURES]).first().asDict()
+    return explain_by_named_model(rows, models, means, factors)

@@ -25,7 +25,7 @@ def score_stream(requests: DataFrame, models: dict[str, FrozenModel], factors: D
     stream.
     """
     validated = req.validate_requests(requests, models.keys())
-    scored = req.score_requests_inline(validated, models)
+    scored = req.score_requests(validated, models)
     joined = scored.join(factors.select("ticket_id", F.col("top_features").alias("f")), "ticket_id", "left")
     return joined.select("request_id", "ticket_id", "model_used", "risk_score", "error", "received_at",
                          F.when(F.col("error").isNull(), F.coalesce(F.slice("f", 1, 3), _no_factors()))
