@@ -6,6 +6,7 @@ table without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log2
 
@@ -22,6 +23,8 @@ KNOWN = (
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
 #: Random-looking strings that are no secrets: identifiers of the UUID form, and strings that say that they are examples.
 ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)example|sample|dummy|placeholder|0123456789|abcdefghij")
+#: Matches that are looked at together, so that texts with very many of them take little more than proportional time.
+BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -38,23 +41,48 @@ class Entropy:
     two_cases: float = 3.6
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of at most ``BLOCK`` items."""
+    return _named(items, lambda whole: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(whole, i, BLOCK)))
+
+
+def _running_sums(sizes: Column) -> Column:
+    """Each number plus all before it.
+
+    Sums are added up in blocks first, as appending to an array copies it.
+    """
+    def last(sums: Column) -> Column:
+        return F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0))
+
+    def add(sums: Column, n: Column) -> Column:
+        return F.concat(sums, F.array(last(sums) + n))
+
+    def shift(sums: Column) -> Column:
+        totals = F.aggregate(sums, F.array().cast("array<int>"), lambda done, block: add(done, last(block)))
+        return _named(totals, lambda after: F.flatten(F.transform(
+            sums, lambda block, i: F.transform(block, lambda n: n + F.coalesce(F.get(after, i - 1), F.lit(0))))))
+
+    return _named(F.transform(_blocks(sizes), lambda block: F.aggregate(block, F.array().cast("array<int>"), add)), shift)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """``start, stop, found`` of the leftmost matches that do not overlap, in code points.
 
-    The pieces between the matches tell their places.
+    The texts between the matches tell their places.
     """
-    pieces = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
-                        lambda found, gap: F.struct(found.alias("found"), gap.alias("gap")))
-
-    def place(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        stop = start + F.length(piece["found"])
-        span = F.struct(start.alias("start"), stop.alias("stop"), piece["found"].alias("found"))
-        return F.when(piece["found"].isNull(), done).otherwise(
-            F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")))
+    def place(found: Column) -> Column:
+        sizes = F.zip_with(found, F.split(text, pattern, -1), lambda x, gap: F.coalesce(F.length(x), F.lit(0)) + F.length(gap))
+        spans = F.zip_with(found, _running_sums(sizes), lambda x, stop: F.struct(
+            (stop - F.length(x)).alias("start"), stop.alias("stop"), x.alias("found")))
+        return F.filter(spans, lambda x: x["found"].isNotNull())
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int,found:string>>").alias("spans"))
-    return F.aggregate(pieces, none, place, lambda done: done["spans"])
+    return _named(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
 
 def _of_kind(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -104,12 +132,18 @@ def find_secrets(docs: DataFrame, entropy: Entropy = Entropy(), allowed: tuple[s
     # Generated rows are a border for the optimiser, which would otherwise search the text anew for each candidate.
     rows = rows.select("doc_id", F.inline(F.array(F.struct(
         _known(F.col("text")).alias("known"), _matches(F.col("text"), CANDIDATE).alias("found")))))
+    areas = F.transform(_blocks(F.col("known")), lambda block: F.struct(
+        F.array_min(block["start"]).alias("start"), F.array_max(block["stop"]).alias("stop"), block.alias("spans")))
+    rows = rows.select("doc_id", F.inline(F.array(F.struct("known", "found", areas.alias("areas")))))
+
+    def overlap(one: Column, other: Column) -> Column:
+        return (one["start"] < other["stop"]) & (other["start"] < one["stop"])
 
     def worth_a_look(x: Column) -> Column:
         ok = x["found"].rlike("[A-Za-z]")
         for pattern in allowed:
             ok &= ~x["found"].rlike(pattern)
-        return ok & ~F.exists("known", lambda k: (k["start"] < x["stop"]) & (x["start"] < k["stop"]))
+        return ok & ~F.exists("areas", lambda area: overlap(area, x) & F.exists(area["spans"], lambda known: overlap(known, x)))
 
     rows = rows.withColumn("found", F.filter("found", worth_a_look))
     rows = rows.withColumn("found", F.transform("found", lambda x: F.struct(
