@@ -167,44 +167,65 @@ def _set_arrays(texts: DataFrame, how: MinHash) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node binary, shingles array<long>")
 
 
-def _pairs_about_centre(members: DataFrame, texts: DataFrame, how: MinHash) -> DataFrame:
-    """Pairs ``u, v`` that link whatever can be linked within each bucket of ``bucket, node, label, n``.
+def _differences(members: DataFrame, texts: DataFrame, how: MinHash) -> DataFrame:
+    """How each set of ``bucket, node, label, n`` differs from its bucket's centre: ``bucket, node, label, excess, apart``.
 
     A bucket's centre is the set of shingles that more than half of its members
-    hold, and D(x) is what x has beyond the centre or lacks of it.  Sets x and y
-    differ in ``|D(x)| + |D(y)| - 2 |D(x) & D(y)|`` shingles, and are similar if
-    that is at most ``(100 - percent) / (100 + percent)`` of ``|x| + |y|``.  With
-    ``excess(x) = (100 + percent) |D(x)| - (100 - percent) |x|`` this reads
-    ``2 (100 + percent) |D(x) & D(y)| >= excess(x) + excess(y)``.  Where the right
-    side is not positive, both are similar to the member of least excess, which is
-    compared with all others.  Any other pair shares differences; with these in
-    order of rarity, the first one shared must leave enough of them to come.
+    hold, and D(x), the column ``apart``, is what x has beyond the centre or lacks
+    of it.  Sets x and y differ in ``|D(x)| + |D(y)| - 2 |D(x) & D(y)|`` shingles,
+    and are similar if that is at most ``(100 - percent) / (100 + percent)`` of
+    ``|x| + |y|``.  With ``excess(x) = (100 + percent) |D(x)| - (100 - percent) |x|``
+    this reads ``2 (100 + percent) |D(x) & D(y)| >= excess(x) + excess(y)``.
     """
-    far, near = 100 + how.percent, 100 - how.percent
     rows = stored(members.join(_set_arrays(texts, how), "node"), "members")
     held = rows.select("bucket", "n", F.explode("shingles").alias("s")).groupBy("bucket", "n", "s").agg(F.count("*").alias("times"))
     centre = held.where(2 * F.col("times") > F.col("n")).groupBy("bucket").agg(F.collect_list("s").alias("centre"))
     none = F.array().cast("array<long>")
     rows = rows.join(centre, "bucket", "left").withColumn("centre", F.coalesce("centre", none))
     rows = rows.withColumn("apart", F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles")))
-    rows = rows.withColumn("excess", far * F.size("apart") - near * F.size("shingles")).select("bucket", "node", "label", "excess", "apart")
-    rows = stored(rows, "differences")
+    excess = (100 + how.percent) * F.size("apart") - (100 - how.percent) * F.size("shingles")
+    return stored(rows.select("bucket", "node", "label", excess.alias("excess"), "apart"), "differences")
 
+
+def _pairs_with_central(rows: DataFrame) -> DataFrame:
+    """Pairs ``u, v`` of each bucket's member of least excess and every other.
+
+    Where the excesses of two sets add up to nothing or less, both are similar to that member.
+    """
     least = rows.groupBy("bucket").agg(F.min(F.struct("excess", "node", "label")).alias("least"))
-    by_least = rows.join(least, "bucket").where(F.col("label") != F.col("least.label")).select(F.col("least.node").alias("u"), F.col("node").alias("v"))
+    return rows.join(least, "bucket").where(F.col("label") != F.col("least.label")).select(F.col("least.node").alias("u"), F.col("node").alias("v"))
 
-    single = rows.select("bucket", "node", F.explode("apart").alias("s"))
-    shared = single.groupBy("bucket", "s").agg(F.count("*").alias("times")).where("times > 1")
+
+def _pairs_by_difference(rows: DataFrame, labels: DataFrame, how: MinHash) -> DataFrame:
+    """Pairs ``u, v`` that may still link what ``labels`` leaves apart within a bucket.
+
+    Any two similar sets that the central member does not link share differences
+    from the centre; with these in order of rarity, the first one shared must
+    leave enough of them to come.  The members under a bucket's most common
+    label, its main ones, are not compared with each other.
+    """
+    far = 2 * (100 + how.percent)
+    rows = rows.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    sizes = rows.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    rows = stored(rows.join(main.select("bucket", F.col("main.label").alias("main")), "bucket").select(
+        "bucket", "node", "label", "excess", "apart", (F.col("label") != F.col("main")).alias("outside")), "apart")
+    least = rows.groupBy("bucket").agg(F.min("excess").alias("least"), F.min(F.when(F.col("outside"), F.col("excess"))).alias("least_outside"))
+
+    single = rows.select("bucket", "node", "outside", F.explode("apart").alias("s"))
+    shared = single.groupBy("bucket", "s").agg(F.count("*").alias("times"), F.max("outside").alias("reaches")).where("times > 1 and reaches")
     order = single.join(shared, ["bucket", "s"]).groupBy("bucket", "node").agg(F.sort_array(F.collect_list(F.struct("times", "s"))).alias("order"))
     order = order.join(rows.drop("apart"), ["bucket", "node"]).join(least, "bucket")
-    order = order.select("bucket", "node", "label", "excess", F.col("least.excess").alias("least"), F.size("order").alias("all"), F.posexplode("order").alias("at", "one"))
-    order = order.select("bucket", "node", "label", "excess", "least", (2 * far * (F.col("all") - F.col("at"))).alias("rest"), F.col("one.s").alias("s"))
-    order = stored(order.where(F.col("rest") >= F.col("excess") + F.col("least")).drop("least"), "order")
-    other = order.select("bucket", "s", *[F.col(c).alias(f"{c}_v") for c in ("node", "label", "excess", "rest")])
+    partner = F.when(F.col("outside"), F.col("least")).otherwise(F.col("least_outside"))
+    order = order.select("bucket", "node", "label", "outside", "excess", partner.alias("partner"), F.size("order").alias("all"), F.posexplode("order").alias("at", "one"))
+    order = order.select("bucket", "node", "label", "outside", "excess", "partner", (far * (F.col("all") - F.col("at"))).alias("rest"), F.col("one.s").alias("s"))
+    order = stored(order.where(F.col("rest") >= F.col("excess") + F.col("partner")).drop("partner"), "order")
+    other = order.select("bucket", "s", *[F.col(c).alias(f"{c}_v") for c in ("node", "label", "outside", "excess", "rest")])
     need = F.col("excess") + F.col("excess_v")
-    by_difference = order.join(other, ["bucket", "s"]).where(
-        (F.col("node") < F.col("node_v")) & (F.col("label") != F.col("label_v")) & (need > 0) & (F.least("rest", "rest_v") >= need))
-    return by_least.union(by_difference.select(F.col("node").alias("u"), F.col("node_v").alias("v")))
+    once = ~F.col("outside_v") | (F.col("node") < F.col("node_v"))
+    pairs = order.where("outside").join(other, ["bucket", "s"]).where(
+        once & (F.col("label") != F.col("label_v")) & (need > 0) & (F.least("rest", "rest_v") >= need))
+    return pairs.select(F.col("node").alias("u"), F.col("node_v").alias("v"))
 
 
 def _links(docs: DataFrame, sets: DataFrame, how: MinHash) -> DataFrame | None:
@@ -235,9 +256,11 @@ def _links(docs: DataFrame, sets: DataFrame, how: MinHash) -> DataFrame | None:
     few, many = rest.where(F.col("n") <= FEW), rest.where(F.col("n") > FEW)
     other = few.select("bucket", F.col("node").alias("v"), F.col("label").alias("other"))
     pairs = few.join(other, "bucket").where((F.col("node") < F.col("v")) & (F.col("label") != F.col("other"))).select(F.col("node").alias("u"), "v")
-    if not many.isEmpty():
-        pairs = pairs.union(_pairs_about_centre(many, texts.join(many.select("node").distinct(), "node"), how))
-    return components(compared(pairs).union(labels.select("node", "label")))
+    if many.isEmpty():
+        return components(compared(pairs).union(labels.select("node", "label")))
+    rows = _differences(many, texts.join(many.select("node").distinct(), "node"), how)
+    labels = stored(components(compared(pairs.union(_pairs_with_central(rows))).union(labels.select("node", "label"))), "labels")
+    return components(compared(_pairs_by_difference(rows, labels, how)).union(labels.select("node", "label")))
 
 
 def near_duplicates(docs: DataFrame, how: MinHash = MinHash()) -> DataFrame:
