@@ -33,5 +33,5 @@ def duck(sf_dir, sql):
 def same_rows(a, b, digits=6):
     def norm(r):
         return tuple(round(x, digits) if isinstance(x, float) else x for x in r)
-    key = lambda r: tuple(str(x) for x in r)
+    key = lambda r: tuple(str(x) for x in r)
     return sorted(map(norm, a), key=key) == sorted(map(norm, b), key=key)
