@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,19 @@ def test_backtest_folds(spark, data_dir):
     n = monitoring.risk_bands(spark, f"{data_dir}/sf0.001").count()
     assert [(r.fold, r.test_rows, r.train_rows) for r in rows] == [(f, n // 3, n - (3 - f) * (n // 3)) for f in (1, 2) for _ in range(3)]
     assert all(0 <= r.roc_auc <= 1 for r in rows)
+
+
+def test_few_vectors_are_handed_over_at_once():
+    """A vector is repeated for each centre it is compared with; the copies come in small frames."""
+    class Given:
+        def select(self, *names):
+            return self
+
+        def mapInPandas(self, run, schema):
+            return list(run(iter([frame])))
+
+    rng = np.random.default_rng(2)
+    frame = pd.DataFrame({"ticket_id": range(3000), "embedding": list(rng.random((3000, 4), np.float32))})
+    found = precedents._near_centres(Given(), rng.random((50, 4), np.float32), 40)
+    assert max(map(len, found)) <= 1000
+    assert sorted(pd.concat(found)["ticket_id"]) == sorted([*range(3000)] * 40)
