@@ -79,6 +79,16 @@ def test_agnostic_shap_sums_to_difference(spark):
         assert phi == pytest.approx(full - none, abs=1e-12)
 
 
+def test_agnostic_shap_with_many_inputs_that_no_tree_looks_at(spark):
+    """Thirty inputs would have 2^30 coalitions; the trees look at three of them."""
+    m, others = small_forest("forest"), [f"o{i}" for i in range(27)]
+    bg = [{"a": 0.0, "b": 0.0, "c": 0.0} | dict.fromkeys(others, 0.0)]
+    df = spark.createDataFrame([(1, 0.9, 3.0, 0.0)], "ticket_id long, a double, b double, c double")
+    few = {r.feature: r.shap_value for r in attr.agnostic_attributions(df, bg, m, FEATS).collect()}
+    many = {r.feature: r.shap_value for r in attr.agnostic_attributions(df.select("*", *[F.lit(1.0).alias(o) for o in others]), bg, m, [*FEATS, *others]).collect()}
+    assert any(few.values()) and many == pytest.approx(few | dict.fromkeys(others, 0.0), abs=1e-12)
+
+
 def test_exact_order_statistics(spark):
     vals = [5.0, 1.0, 3.0, 10.0, 2.0, 2.0, None]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
