@@ -8,10 +8,19 @@ from escalade.operators import cleaning
 from escalade.sources.schemas import TICKET_EVENTS
 from escalade.sources.tables import is_folder, table_path
 
+#: Size of the files that one batch of a stream reads.
+BATCH_BYTES = 1 << 30
 
-def read_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int = 1) -> DataFrame:
-    """A stream of the Parquet files of ``table`` in ``folder``: single files named for it, or its folder of parts."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+
+def read_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of ``table`` in ``folder``: single files named for it, or its folder of parts.
+
+    A batch takes files up to ``BATCH_BYTES``, or ``max_files`` of them where
+    that is given.  Every batch has work of its own, so many small files
+    shall not make many batches.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option(*limit)
     if is_folder(spark, table_path(folder, table)):
         return reader.parquet(table_path(folder, table))
     return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
@@ -30,7 +39,7 @@ def clean_events_stream(events: DataFrame, aliases=cleaning.DEFAULT_EVENT_ALIASE
 
 
 def stream_clean_ticket_events(spark: SparkSession, source: str, target: str, checkpoint: str,
-                               table: str = "ticket_events", max_files: int = 1) -> DataFrame:
+                               table: str = "ticket_events", max_files: int | None = None) -> DataFrame:
     """Run the cleaning stream over everything available, then return the cleaned table.
 
     Progress lives in ``checkpoint``; stopping and restarting resumes there

@@ -74,7 +74,7 @@ class TicketRisk:
         return self.tables.read_grown("alerts", ALERTS)
 
 
-def stream_ticket_risk(spark: SparkSession, source: str, risk: TicketRisk, checkpoint: str, max_files: int = 1) -> DataFrame:
+def stream_ticket_risk(spark: SparkSession, source: str, risk: TicketRisk, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Read all events that are there as a stream, keep the stored rows current, and return them.
 
     Replayed events are dropped by their ``event_id``, which the checkpoint

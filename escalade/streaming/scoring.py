@@ -33,7 +33,7 @@ def score_stream(requests: DataFrame, models: dict[str, FrozenModel], factors: D
 
 
 def score_requests_stream(spark: SparkSession, source: str, models: dict[str, FrozenModel], factors: DataFrame,
-                          target: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+                          target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Run the scoring stream over everything available and return the output table."""
     stream = score_stream(read_stream(spark, source, "scoring_requests", SCORING_REQUESTS, max_files),
                           models, factors)
