@@ -34,9 +34,9 @@ def build_text_features(spark: SparkSession, source: str, warehouse=None, wide:
     feats = text.features_text(t.ticket_events, t.lexicon)
     wh = warehouse_for(spark, warehouse)
     if wide:
-        wh.replace("features_text", text.widen_embedding(feats), sort_by="ticket_id")
+        wh.replace("features_text", text.widen_embedding(feats))
         return text.features_text(t.ticket_events, t.lexicon)
-    return wh.replace("features_text", feats, sort_by="ticket_id")
+    return wh.replace("features_text", feats)
 
 
 _WS = r"\s\x{0B}\x{85}\p{Z}"

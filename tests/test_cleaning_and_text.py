@@ -1,5 +1,7 @@
 """Cleaners, checks and text features against their reference SQL on the odd tables."""
 
+import random
+
 import pytest
 from conftest import duck, same_rows
 
@@ -58,3 +60,28 @@ def test_embeddings_are_unit_length(spark, data_dir):
         counts[int(hashlib.md5(tok.encode()).hexdigest()[:8], 16) % 384] += 1
     norm = sum(c * c for c in counts) ** 0.5
     assert rows[1] == pytest.approx([c / norm for c in counts], abs=1e-6)
+
+
+def test_sentiment_of_a_text_in_pieces(spark):
+    """A text gives the same sentiment whole and cut into events anywhere, some of them without words or sent twice."""
+    rng = random.Random(3)
+    lexicon = spark.createDataFrame([("good", 0.6, None, False), ("bad", -0.7, None, False), ("very", None, 1.5, False), ("not", None, None, True)],
+                                    "word string, polarity double, intensity double, is_negation boolean")
+    whole, cut = [], []
+    for ticket in range(60):
+        words = [rng.choice(["good", "bad", "very", "not", "x", "7"]) for _ in range(12)]
+        whole.append((ticket, 0, " ".join(words)))
+        ends = [0, *sorted(rng.choices(range(13), k=6)), 12]
+        pieces = [(ticket, i, " ".join(words[a:b]) or "!") for i, (a, b) in enumerate(zip(ends, ends[1:]))]
+        cut += pieces + pieces[:2]
+    schema = "ticket_id long, event_id long, event_description string"
+    one, two = ({r.ticket_id: r.sentiment for r in tx.ticket_sentiment(spark.createDataFrame(rows, schema), lexicon, block=3).collect()} for rows in (whole, cut))
+    assert len(one) == 60 and any(one.values()) and two == pytest.approx(one)
+
+
+def test_wide_embeddings(spark):
+    """Width costs no columns: a vector may have many more places than a table can have columns."""
+    events = spark.createDataFrame([(1, 1, "late late refund"), (2, 1, "late"), (3, 2, "?")], "event_id long, ticket_id long, event_description string")
+    found = {r.ticket_id: r.embedding for r in tx.embed_documents(events, dim=50_000).collect()}
+    assert sorted(x for x in found[1] if x) == pytest.approx([1 / 10 ** 0.5, 3 / 10 ** 0.5])
+    assert len(found[1]) == 50_000 and not any(found[2])
