@@ -89,6 +89,21 @@ def test_agnostic_shap_with_many_inputs_that_no_tree_looks_at(spark):
     assert any(few.values()) and many == pytest.approx(few | dict.fromkeys(others, 0.0), abs=1e-12)
 
 
+def test_agnostic_shap_is_worked_out_once_for_rows_between_the_same_thresholds(spark):
+    m, asked, known = small_forest("forest"), [], {}
+    xs = np.array([[0.1, 0.0, 1.0], [0.2, -5.0, 0.5], [0.2, 0.1, 1.0], [math.nan, 0.1, 7.0], [0.6, 3.0, 1.1]])
+    cuts = [m.thresholds(f) for f in FEATS]
+
+    def values(few):
+        asked.append(len(few))
+        return predict_numpy(m, few, FEATS)[:, None] * np.ones(3)
+
+    for _ in range(2):
+        got = attr.once_per_cell(xs, cuts, values, known, 10)
+        assert got[:, 0].tolist() == predict_numpy(m, xs, FEATS).tolist()
+    assert asked == [3]
+
+
 def test_exact_order_statistics(spark):
     vals = [5.0, 1.0, 3.0, 10.0, 2.0, 2.0, None]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
