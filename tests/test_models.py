@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from escalade.operators import attribution as attr
 from escalade.operators import evaluation, monitoring
 from escalade.operators.scoring import FrozenModel, Node, predict_numpy
-from escalade.operators.selection import exact_median, kth_smallest
+from escalade.operators.selection import exact_median, exact_medians, kth_smallest
 
 FEATS = ["a", "b", "c"]
 
@@ -111,6 +111,19 @@ def test_exact_order_statistics(spark):
     assert kth_smallest(df, "x", [0, 5], 6, accuracy=10) == {0: 1.0, 5: 10.0}
 
 
+def test_medians_of_all_columns_share_their_passes(spark):
+    rows = [(float(i * 7919 % 1000), None if i % 3 else float(i), 4.0, None) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
+    context.setJobGroup("medians", "medians")
+    try:
+        got = exact_medians(df, ["a", "b", "c", "d"], accuracy=10)
+    finally:
+        context.setJobGroup("", "")
+    assert got == {"a": 499.5, "b": 499.5, "c": 4.0, "d": None}
+    assert len(tracker.getJobIdsForGroup("medians")) <= 12
+
+
 def test_logistic_matches_newton_solve(spark):
     from escalade.operators.training import train_logistic
 
