@@ -124,6 +124,22 @@ def test_medians_of_all_columns_share_their_passes(spark):
     assert len(tracker.getJobIdsForGroup("medians")) <= 12
 
 
+def test_first_rounds_are_what_fewer_rounds_fit(spark, tmp_path):
+    from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    from escalade.operators.training import first_rounds
+
+    df = spark.range(0, 300, 1, 2).select(array_to_vector(F.array((F.col("id") % 17).cast("double"), (F.col("id") % 5).cast("double"))).alias("x"),
+                                          (F.col("id") * 7 % 17 > 8).cast("double").alias("y")).checkpoint()
+    fit = lambda n: GBTClassifier(featuresCol="x", labelCol="y", maxIter=n, maxDepth=2, subsamplingRate=0.8, seed=42).fit(df)
+    few, kept = fit(3), first_rounds(fit(6), 3)
+    assert kept.toDebugString.split("\n")[1:] == few.toDebugString.split("\n")[1:]
+    kept.write().save(str(tmp_path / "kept"))
+    scores = [m.transform(df).select("probability").collect() for m in (few, kept, GBTClassificationModel.load(str(tmp_path / "kept")))]
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_logistic_matches_newton_solve(spark):
     from escalade.operators.training import train_logistic
 
