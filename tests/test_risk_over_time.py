@@ -57,6 +57,13 @@ def test_stream_ends_at_the_batch_result(spark, data_dir, tmp_path, files, at_on
     assert len(alerts) == len(set(alerts)) and {r.ticket_id for r in found.where("risk_score >= 0.5").collect()} <= set(alerts)
 
 
+def test_texts_are_read_once_for_all_ages(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    plan = features_at_ages(t.tickets, t.ticket_events, t.customers, t.agents, t.lexicon)._jdf.queryExecution().optimizedPlan().toString()
+    # The plan prints what runs earlier further down.
+    assert "Generate" in plan and "Generate" not in plan[plan.index("MapInArrow read("):]
+
+
 def test_features_at_ages_equal_a_build_over_cut_events(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.001")
     ages, as_of = (1, 24, 500), dt.datetime(2024, 12, 20)
