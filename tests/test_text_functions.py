@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from escalade.functions.text import normalize_text, redact_pii, text_snippet, tidy_narrative, title_case
+from escalade.functions.text import normalize_text, redact_pii, strip_text, text_snippet, tidy_narrative, title_case
 from escalade.functions.times import parse_text_time
 
 # Made-up contact details for the masking cases.
@@ -44,3 +44,10 @@ def test_text_times(spark):
     df = spark.createDataFrame([(v,) for v in vals], "t string")
     got = [r[0] is not None for r in df.select(parse_text_time("t")).collect()]
     assert got == [True, True, False, False, False, False, False, False, False]
+
+
+def test_strip_takes_all_white_space_without_a_pattern(spark):
+    spaces = [chr(i) for i in range(0x3100) if chr(i).isspace() and not 0x1C <= i <= 0x1F]
+    df = spark.createDataFrame([(f"{c}a{c}b{c}{c}",) for c in spaces] + [("\x1ca",), ("".join(spaces),)], "t string").select("t", strip_text("t").alias("s"))
+    assert [r.s for r in df.collect()] == [f"a{c}b" for c in spaces] + ["\x1ca", ""]
+    assert "regexp" not in df._jdf.queryExecution().optimizedPlan().toString()
