@@ -85,3 +85,13 @@ def test_wide_embeddings(spark):
     found = {r.ticket_id: r.embedding for r in tx.embed_documents(events, dim=50_000).collect()}
     assert sorted(x for x in found[1] if x) == pytest.approx([1 / 10 ** 0.5, 3 / 10 ** 0.5])
     assert len(found[1]) == 50_000 and not any(found[2])
+
+
+def test_texts_are_down_to_tokens_before_copies_are_dropped(spark):
+    rows = [(1, 7, "made up words"), (1, 7, "made up words"), (2, 7, "up")]
+    counts = tx.token_counts(spark.createDataFrame(rows, "event_id long, ticket_id long, event_description string"))
+    (found,) = counts.collect()
+    assert sum(n // tx.EMBEDDING_DIM for n in found.counts) == 4
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    # The plan prints what runs earlier further down.
+    assert "Aggregate" not in plan[plan.index("MapInArrow read("):]
