@@ -4,7 +4,7 @@ import datetime as dt
 
 from conftest import duck, same_rows
 
-from escalade.operators.features import features_core
+from escalade.operators.features import features_core, valid_events
 from escalade.plans.features import CORE_FEATURES_SQL, core_features
 
 
@@ -39,3 +39,10 @@ def test_small_case(spark):
 def test_matches_reference_sql_on_odd_tables(spark, data_dir):
     src = f"{data_dir}/odd"
     assert same_rows(core_features(spark, src).collect(), duck(src, CORE_FEATURES_SQL))
+
+
+def test_copies_of_events_are_told_apart_without_sorting(spark):
+    rows = [(1, 1, "Commented", "2024-01-01 10:30:00"), (1, 1, "Commented", "2024-01-01 10:30:00"), (2, 1, None, " 2024-01-01T11:00:00 "), (3, 1, "Updated", "soon")]
+    found = valid_events(spark.createDataFrame(rows, "event_id long, ticket_id long, event_type string, event_time string"))
+    assert sorted((r.event_id, r.kind, r.t.hour) for r in found.collect()) == [(1, 2, 10), (2, 0, 11)]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
