@@ -1,7 +1,9 @@
 """Cleaners, checks and text features against their reference SQL on the odd tables."""
 
 import random
+import re
 
+import pyarrow as pa
 import pytest
 from conftest import duck, same_rows
 
@@ -95,3 +97,17 @@ def test_texts_are_down_to_tokens_before_copies_are_dropped(spark):
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     # The plan prints what runs earlier further down.
     assert "Aggregate" not in plan[plan.index("MapInArrow read("):]
+
+
+def test_texts_read_together_or_alone_give_the_same_sentiment(spark):
+    """Nothing of a text reaches its neighbours in a batch, also where texts are empty of words, end in a word or hold symbols."""
+    rng = random.Random(5)
+    lexicon = spark.createDataFrame([("good", 0.6, None, False), ("bad", -0.7, None, False), ("very", None, 1.5, False), ("not", None, None, True)],
+                                    "word string, polarity double, intensity double, is_negation boolean")
+    sentiment = tx._Sentiment(lexicon)
+    texts = ["".join(rng.choice(["Good", "bad", "very", "not", "x", " ", " ", "-", "7", "'"]) for _ in range(rng.randrange(12))) for _ in range(500)]
+    together = list(zip(*(c.to_pylist() for c in sentiment.pieces(pa.array(texts)))))
+    assert together == [tuple(c[0].as_py() for c in sentiment.pieces(pa.array([t]))) for t in texts]
+    for text, (head, tail, _, n) in zip(texts, together):
+        words = [w if w in sentiment.known else "-" for w in re.findall("[a-z]+", re.sub("[-']", "", text.lower()))]
+        assert (head, tail, n) == (" ".join(words[:2]), " ".join(words[-2:]), sum(w in ("good", "bad") for w in words[2:])), text

@@ -1,8 +1,10 @@
 """Column expressions on small made-up texts, including odd ones."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from escalade.functions.text import normalize_text, redact_pii, strip_text, text_snippet, tidy_narrative, title_case
+from escalade.functions.text import normalize_text, readable_text, redact_pii, strip_text, text_snippet, tidy_narrative, title_case
 from escalade.functions.times import parse_text_time
 
 # Made-up contact details for the masking cases.
@@ -24,6 +26,13 @@ def test_masks_and_snippets(spark):
         assert tuple(row) == (t1, t2, t3), src
 
 
+def test_readable_text_has_the_words_of_the_normalised_one(spark):
+    texts = [*(c[0] for c in CASES), "It's -- REALLY_late!", "one\u2003two", " a\tb7c "]
+    for row in spark.createDataFrame([(t,) for t in texts], "t string").select("t", readable_text("t").alias("r"), normalize_text("t").alias("n")).collect():
+        kept = re.sub(r"[^A-Za-z0-9\s.,!?]", "", row.r).lower()
+        assert re.findall("[a-z]+", kept) == re.findall("[a-z]+", row.n), row.t
+
+
 def test_snippet_lengths(spark):
     df = spark.createDataFrame([("x" * 120,), ("abcd " * 30,), (None,), ("",)], "t string")
     out = [r[0] for r in df.select(text_snippet(F.col("t"))).collect()]
