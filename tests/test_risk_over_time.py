@@ -3,6 +3,7 @@ and measures from running sums against plain computations."""
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,15 @@ def test_texts_are_read_once_for_all_ages(spark, data_dir):
     assert "Generate" in plan and "Generate" not in plan[plan.index("MapInArrow read("):]
 
 
+def test_texts_are_read_before_they_are_joined(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    plan = features_at_ages(t.tickets, t.ticket_events, t.customers, t.agents, t.lexicon)._jdf.queryExecution().optimizedPlan().toString()
+    # Only columns are chosen and rows left out between the table and the reader.
+    below = plan[plan.index("MapInArrow read("):].splitlines()[1:]
+    steps = [re.sub("[^A-Za-z].*", "", line.lstrip(" :+-")) for line in below]
+    assert set(steps[:steps.index("Relation")]) <= {"Project", "Filter"}
+
+
 def test_features_at_ages_equal_a_build_over_cut_events(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.001")
     ages, as_of = (1, 24, 500), dt.datetime(2024, 12, 20)
